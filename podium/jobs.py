@@ -328,3 +328,87 @@ def games_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def female_share_by_sport(spark: SparkSession, base_dir: str) -> DataFrame:
     """Female and male entries and the female share per sport and Games year."""
     return analysis.female_share_by_sport(_wh(spark, base_dir).entry_enrich)
+
+
+# writing jobs ----------------------------------------------------------------
+
+def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build every warehouse table into a fresh store; row counts read back."""
+    from .plans.build import build_warehouse, stored_row_counts
+    from .session import work_folder
+    from .sources.store import TableStore
+
+    store = TableStore(spark, work_folder(spark, "warehouse"))
+    build_warehouse(spark, base_dir, store)
+    return stored_row_counts(store)
+
+
+def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export every warehouse table as CSV to a fresh folder; row counts read back."""
+    from .plans.publish import export_csv
+    from .session import work_folder
+
+    wh = _wh(spark, base_dir)
+    tables = dict(wh.intermediate_tables())
+    tables["athlEvent_clean"] = wh.entry_clean.drop("line_no")
+    tables["merge_athl_reg_clean"] = wh.entry_enrich.drop("line_no")
+    tables["worldbank_indic"] = indicators.sort_panel(wh.indicator_panel)
+    tables.update(wh.star.tables())
+    return export_csv(tables, work_folder(spark, "csv"))
+
+
+def star_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the seven star tables in the catalog database ``podium_star``."""
+    from .plans.publish import publish_star
+    from .session import work_folder
+
+    return publish_star(spark, _wh(spark, base_dir).star, "podium_star", work_folder(spark, "catalog"))
+
+
+# streaming jobs ----------------------------------------------------------------
+
+def _entry_stream(spark: SparkSession, base_dir: str):
+    from .streaming.entries import read_entry_stream
+
+    return read_entry_stream(spark, base_dir, "athlete_events.parquet")
+
+
+def streaming_medal_tally(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Medal tally per code over the entry lines read as a stream."""
+    from .session import work_folder
+    from .streaming.entries import medal_tally
+
+    return medal_tally(spark, _entry_stream(spark, base_dir), work_folder(spark, "medal-tally"))
+
+
+def streaming_participation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Female and male line counts per code and year over the entry stream."""
+    from .session import work_folder
+    from .streaming.entries import participation_counts
+
+    return participation_counts(spark, _entry_stream(spark, base_dir), work_folder(spark, "participation"))
+
+
+def streaming_entry_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Broken rules of the streamed entry lines, as written to the quarantine table."""
+    from .session import work_folder
+    from .streaming.entries import quarantine
+
+    return quarantine(spark, _entry_stream(spark, base_dir), work_folder(spark, "quarantine"))
+
+
+def streaming_dedupe_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct streamed entry line once, as first seen."""
+    from .session import work_folder
+    from .streaming.entries import first_seen_lines
+
+    return first_seen_lines(spark, _entry_stream(spark, base_dir), work_folder(spark, "dedupe"))
+
+
+def streaming_indicator_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wide indicator panel maintained over the landed pages read as a stream."""
+    from .session import work_folder
+    from .streaming.indicators import maintain_panel, read_page_stream
+
+    pages = read_page_stream(spark, base_dir, "indicator_pages.parquet")
+    return maintain_panel(spark, pages, work_folder(spark, "panel-stream"))

@@ -123,7 +123,7 @@ class Warehouse:
             "worldbank_indic": self.indicator_panel,
             "world_clean": self.indicator_clean,
             "nocReg_clean": self.code_clean,
-            "athlEvent_clean": self.entry_clean.drop("line_no"),
-            "merge_athl_reg_clean": self.entry_enrich.drop("line_no"),
+            "athlEvent_clean": self.entry_clean,
+            "merge_athl_reg_clean": self.entry_enrich,
             "merged_athwld": self.participation_panel,
         }
