@@ -16,18 +16,25 @@ def _text(name: str) -> str:
     return resources.files(__package__).joinpath(name).read_text(encoding="utf-8")
 
 
+def compose(body: str) -> str:
+    """Complete SQL for one query file's text.
+
+    A file that starts with ``-- uses warehouse`` builds on the shared CTEs:
+    its text is either a final SELECT or more CTEs followed by one.
+    """
+    body = body.strip().rstrip(";")
+    if not body.startswith("-- uses warehouse"):
+        return body
+    prefix = _text(_PREFIX).strip().rstrip(",")
+    body = body.split("\n", 1)[1].strip()
+    joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
+    return f"{prefix}{joiner}{body}"
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> complete DuckDB SQL."""
-    prefix = _text(_PREFIX).strip().rstrip(",")
     out = {}
     for f in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
-        if not f.name.endswith(".sql") or f.name.startswith("_"):
-            continue
-        body = f.read_text(encoding="utf-8").strip().rstrip(";")
-        if not body.startswith("-- uses warehouse"):
-            out[f.name[:-4]] = body
-        elif body.startswith("-- uses warehouse"):
-            body = body.split("\n", 1)[1].strip()
-            joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
-            out[f.name[:-4]] = f"{prefix}{joiner}{body}"
+        if f.name.endswith(".sql") and not f.name.startswith("_"):
+            out[f.name[:-4]] = compose(f.read_text(encoding="utf-8"))
     return out
