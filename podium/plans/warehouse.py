@@ -1,8 +1,8 @@
 """The whole warehouse over one landing folder, built lazily table by table.
 
 Tables that several builders read (the parsed indicator panel, the enriched
-entries, the dimensions) are materialized once in the shared checkpoint
-folder; the rest stay lazy so Catalyst can prune and push down into them.
+entries, the participation panel, the numbered dimension members) are
+materialized once in the shared checkpoint folder; the rest stay lazy so Catalyst can prune and push down into them.
 """
 
 from __future__ import annotations
@@ -90,15 +90,15 @@ class Warehouse:
 
     @cached_property
     def dim_country(self) -> DataFrame:
-        return materialize(star.dim_country(self.participation_panel), "dim_country")
+        return star.dim_country(self.participation_panel)
 
     @cached_property
     def dim_event(self) -> DataFrame:
-        return materialize(star.dim_event(self.entry_enrich), "dim_event")
+        return star.dim_event(self.entry_enrich)
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return materialize(star.dim_date(self.entry_enrich), "dim_date")
+        return star.dim_date(self.entry_enrich)
 
     @cached_property
     def fact_athlete(self) -> DataFrame:

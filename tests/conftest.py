@@ -15,7 +15,7 @@ RAW_TABLES = ["athlete_events", "noc_regions", "noc_iso_map", "indicator_pages"]
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=8, app="podium-tests")
+    session = local_session(cores=8, shuffle_partitions=8, app="podium-tests")
     yield session
     session.stop()
 
