@@ -75,9 +75,67 @@ def impute_cascade(
     """Fill ``col`` level by level; each level sees the fills of the ones before.
 
     ``flags`` optionally names one boolean column per level marking the rows
-    that level filled.
+    that level filled. Medians over nested levels (each level's keys within
+    the previous level's) take the single-pass route of ``_median_cascade``.
     """
+    levels = [list(by) for by in levels]
+    nested = all(set(levels[i]) <= set(levels[i - 1]) for i in range(1, len(levels)))
+    if stat == "median" and levels and nested:
+        return _median_cascade(df, col, levels, flags)
     out = df
     for i, by in enumerate(levels):
         out = impute(out, {col: stat}, by, flag=flags[i] if flags else None)
     return out
+
+
+def _median_cascade(
+    df: DataFrame,
+    col: str,
+    levels: Sequence[Sequence[str]],
+    flags: Sequence[str] | None,
+) -> DataFrame:
+    """Exact cascaded medians from one histogram of (first-level keys, value).
+
+    The rows are reduced once, map-side, to value counts per first-level
+    group; a null value's count is the group's number of gaps. Each level's
+    median is a weighted ``percentile`` over the present values plus the
+    fills of earlier levels (the fill value weighted by its gap count), which
+    equals the median over the filled rows. The gaps table has one row per
+    first-level group and is joined back to the rows once; keys match null
+    to null there, and a group with a null key is never filled, as with a
+    plain equi-join of statistics.
+    """
+    first = list(levels[0])
+    # read once per level below; the cache is rebuilt from lineage if an executor is lost
+    hist = df.groupBy(*first, col).agg(F.count(F.lit(1)).alias("__n")).persist()
+    present = hist.filter(F.col(col).isNotNull()).select(
+        *first, F.col(col).cast("double").alias("__v"), "__n"
+    )
+    gaps = hist.filter(F.col(col).isNull()).select(
+        *first, F.col("__n"), F.lit(None).cast("double").alias("__fill"), F.lit(None).cast("int").alias("__level")
+    )
+    for i, by in enumerate(levels):
+        by = list(by)
+        fills = gaps.filter(F.col("__fill").isNotNull()).select(*first, F.col("__fill").alias("__v"), "__n")
+        values = present.unionByName(fills)
+        stats = values.groupBy(*by).agg(F.percentile("__v", 0.5, F.col("__n")).alias("__stat"))
+        stats = stats.na.drop(subset=by).select(*[F.col(c).alias(f"__s_{c}") for c in by], "__stat")
+        cond = [F.col(c) == F.col(f"__s_{c}") for c in by]
+        joined = gaps.join(sized_broadcast(stats), cond, "left")
+        take = F.col("__fill").isNull() & F.col("__stat").isNotNull()
+        gaps = joined.select(
+            *first, "__n",
+            F.when(take, F.col("__stat")).otherwise(F.col("__fill")).alias("__fill"),
+            F.when(take, F.lit(i)).otherwise(F.col("__level")).alias("__level"),
+        )
+    table = sized_broadcast(gaps.filter(F.col("__fill").isNotNull()).select(
+        *[F.col(c).alias(f"__g_{c}") for c in first], "__fill", "__level"
+    ))
+    cond = [F.col(c).eqNullSafe(F.col(f"__g_{c}")) for c in first]
+    joined = df.join(table, cond, "left")
+    gap = F.col(col).isNull()
+    cols = [F.coalesce(F.col(col), F.col("__fill")).alias(c) if c == col else F.col(c) for c in df.columns]
+    if flags:
+        cols += [(gap & F.coalesce(F.col("__level") == F.lit(i), F.lit(False))).alias(name)
+                 for i, name in enumerate(flags)]
+    return joined.select(*cols)

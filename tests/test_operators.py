@@ -148,3 +148,22 @@ def test_sized_broadcast_falls_back_beyond_bound(spark):
     plan_big = big.join(spark.range(1000), "id")._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan_small.lower()
     assert "broadcast" not in plan_big.lower()
+
+
+def test_median_cascade_equals_level_by_level(spark):
+    import random
+
+    rnd = random.Random(7)
+    data = [
+        (rnd.choice(["s1", "s2", None]), rnd.choice(["e1", "e2", "e3", None]), rnd.choice([2000, 2004, None]),
+         rnd.choice([None, None, float(rnd.randint(15, 40)), float(rnd.randint(15, 40)) + 0.5]))
+        for _ in range(400)
+    ]
+    df = spark.createDataFrame(data, "s string, e string, y int, v double")
+    levels = [["s", "e", "y"], ["s"]]
+    fast = impute.impute_cascade(df, "v", levels, "median", flags=["f1", "f2"])
+    slow = df
+    for by, flag in zip(levels, ["f1", "f2"]):
+        slow = impute.impute(slow, {"v": "median"}, by, flag=flag)
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    assert sorted(map(tuple, fast.collect()), key=key) == sorted(map(tuple, slow.collect()), key=key)
