@@ -121,7 +121,9 @@ def _median_cascade(
         stats = values.groupBy(*by).agg(F.percentile("__v", 0.5, F.col("__n")).alias("__stat"))
         stats = stats.na.drop(subset=by).select(*[F.col(c).alias(f"__s_{c}") for c in by], "__stat")
         cond = [F.col(c) == F.col(f"__s_{c}") for c in by]
-        joined = gaps.join(sized_broadcast(stats), cond, "left")
+        # both sides are per-group tables read from shuffle output: AQE measures
+        # them at run time and broadcasts only when they are small
+        joined = gaps.join(stats, cond, "left")
         take = F.col("__fill").isNull() & F.col("__stat").isNotNull()
         gaps = joined.select(
             *first, "__n",
