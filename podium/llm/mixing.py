@@ -90,9 +90,9 @@ def text_form(text: Column) -> Column:
     size = F.greatest(F.length(text), F.lit(1))
     share = lambda pattern: F.length(F.regexp_replace(text, pattern, "")) / size
     return (
-        F.when(share(r"[^|]") > 0.01, "table")
-        .when(share(r"[^\p{Lu}]") > 0.4, "capitals")
-        .when(share(r"[\p{L}\s]") > 0.15, "marked")
+        F.when(share(r"[^|]+") > 0.01, "table")
+        .when(share(r"[^\p{Lu}]+") > 0.4, "capitals")
+        .when(share(r"[\p{L}\s]+") > 0.15, "marked")
         .when(size < 600, "note")
         .otherwise("prose")
     )

@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from ..operators.sizing import materialize
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
-ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
-PHONE = r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<![\p{L}\p{N}])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)"
-SOCIAL = r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\d-])"
-SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|(?:sk|ghp|xox[bp])[_-][0-9A-Za-z_-]{16,})(?![\p{L}\p{N}])"
+EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
+ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"
+PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+CARD = r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)"
+SOCIAL = r"\d{3}-\d{2}-\d{4}(?![\d-])"
+SECRET = r"(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|AKIA[0-9A-Z]{16}|(?:sk|ghp|xox[bp])[_-][0-9A-Za-z_-]{16,}+)(?![\p{L}\p{N}])"
 MEN = "Mr|Herr|Monsieur|Señor|Господин"
 WOMEN = "Mrs|Ms|Miss|Frau|Madame|Mademoiselle|Señora|Señorita|Госпожа"
-NAME = rf"(?<!\p{{L}})(?:{MEN}|{WOMEN})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})"
-ENTITY = "|".join((EMAIL, ADDRESS, PHONE, CARD, SOCIAL, SECRET, NAME))
+NAME = rf"(?=[MHSFГ])(?:{MEN}|{WOMEN})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})"
+#: All kinds in one pattern; none starts inside a word or number.
+ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{EMAIL}|(?=[\d+(])(?:{ADDRESS}|{PHONE}|{CARD}|{SOCIAL})|{SECRET}|{NAME})"
 
 #: Given names by gender and script, and family names by script.
 GIVEN = {
@@ -88,13 +89,14 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     """The surrogate of one detected value; letter case does not change what it derives from."""
     seed = F.sha2(F.concat_ws("\n", F.lit(key), F.lower(value), attempt, F.lit(key)), 256)
     domain = F.regexp_extract(value, r"(\.[^.]+)$", 1)
+    country = F.regexp_extract(value, r"^(\+\d+)", 1)
     octets = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda k: F.pmod(F.xxhash64(seed, k), F.lit(223)) + 1)
     return (
         F.when(value.contains("@"), F.concat(_letters(F.regexp_replace(value, r"\.[^.]+$", ""), seed), domain))
         .when(value.rlike(rf"^{ADDRESS}$"), F.array_join(octets.cast("array<string>"), "."))
         .when(value.rlike("^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"), _letters(value, seed, latin="abcdef"))
         .when(value.rlike(f"^(?:{NAME})$"), _name(value, seed, attempt))
-        .otherwise(_letters(value, seed))
+        .otherwise(F.concat(country, _letters(F.regexp_replace(value, r"^\+\d+", ""), seed)))
     )
 
 
