@@ -2,8 +2,8 @@
 and returns the job's result as a DataFrame.
 
 The landing folder holds ``athlete_events``, ``noc_regions``,
-``indicator_pages`` and ``noc_iso_map`` as Parquet. Jobs that write tables
-write under the shared folder named by ``spark.checkpoint.dir``.
+``indicator_pages`` and ``noc_iso_map`` as Parquet. Jobs that build a
+warehouse table write it and return it as read back; they write under the shared folder named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from .plans.kpis import slice_kpis
 from .plans.warehouse import Warehouse
 from .sources import tables as raw
 from .operators.aggregates import profile, unmatched_keys
+from .operators.sizing import save_table
 
 
 def _wh(spark: SparkSession, base_dir: str) -> Warehouse:
@@ -26,12 +27,12 @@ def _wh(spark: SparkSession, base_dir: str) -> Warehouse:
 
 def indicator_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wide country-year panel built from the landed indicator pages."""
-    return indicators.indicator_panel(raw.read_pages(spark, base_dir))
+    return save_table(indicators.sort_panel(indicators.indicator_panel(raw.read_pages(spark, base_dir))), "worldbank_indic")
 
 
 def indicator_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long form: one row per record of the used pages of the seven series."""
-    return indicators.indicator_records(raw.read_pages(spark, base_dir))
+    return save_table(indicators.indicator_records(raw.read_pages(spark, base_dir)), "indicator_records", partition_by=("indicator",))
 
 
 def indicator_clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,23 +73,23 @@ def indicator_domain_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def code_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Committee codes with names backfilled, unknown and refugee codes dropped."""
-    return _wh(spark, base_dir).code_clean
+    return save_table(_wh(spark, base_dir).code_clean, "nocReg_clean")
 
 
 def entry_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned entry lines."""
-    return entries.entry_clean(raw.read_entries(spark, base_dir))
+    return save_table(entries.entry_clean(raw.read_entries(spark, base_dir)), "athlEvent_clean")
 
 
 def entry_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned entries with their country name."""
     wh = _wh(spark, base_dir)
-    return entries.entry_enrich(wh.entry_clean, wh.code_clean)
+    return save_table(entries.entry_enrich(wh.entry_clean, wh.code_clean), "merge_athl_reg_clean")
 
 
 def entries_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every broken value-domain rule of every landed line."""
-    return entries.entries_validate(raw.read_entries(spark, base_dir))
+    return save_table(entries.entries_validate(raw.read_entries(spark, base_dir)), "quarantine")
 
 
 def raw_entries_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def athlete_id_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def participation_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Female and male entries per code and Games year with that year's indicators."""
     wh = _wh(spark, base_dir)
-    return panel.participation_panel(wh.entry_enrich, wh.indicator_clean)
+    return save_table(panel.participation_panel(wh.entry_enrich, wh.indicator_clean), "merged_athwld")
 
 
 def participation_panel_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,37 +145,37 @@ def female_share_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dim_athlete_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Person dimension."""
-    return _wh(spark, base_dir).dim_athlete
+    return save_table(_wh(spark, base_dir).dim_athlete, "dim_athlete")
 
 
 def dim_medal_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fixed medal dimension."""
-    return _wh(spark, base_dir).dim_medal
+    return save_table(_wh(spark, base_dir).dim_medal, "dim_medal")
 
 
 def dim_country_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country dimension numbered in code order."""
-    return _wh(spark, base_dir).dim_country
+    return save_table(_wh(spark, base_dir).dim_country, "dim_country")
 
 
 def dim_event_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event dimension numbered by first appearance."""
-    return _wh(spark, base_dir).dim_event
+    return save_table(_wh(spark, base_dir).dim_event, "dim_event")
 
 
 def dim_date_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Date dimension numbered by first appearance."""
-    return _wh(spark, base_dir).dim_date
+    return save_table(_wh(spark, base_dir).dim_date, "dim_date")
 
 
 def fact_athlete_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entry fact: five keys, medal flag, weighted score."""
-    return _wh(spark, base_dir).fact_athlete
+    return save_table(_wh(spark, base_dir).fact_athlete, "fact_athlete")
 
 
 def fact_world_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country-year fact: two keys, participation counts, seven indicators."""
-    return _wh(spark, base_dir).fact_world
+    return save_table(_wh(spark, base_dir).fact_world, "fact_world")
 
 
 def star_integrity_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -330,6 +331,17 @@ def female_share_by_sport(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.female_share_by_sport(_wh(spark, base_dir).entry_enrich)
 
 
+def medal_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per code, its longest run of wins at consecutive Games of one season."""
+    return analysis.medal_streaks(entries.entry_clean(raw.read_entries(spark, base_dir)))
+
+
+def body_profile_by_event(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and quartiles of height, weight and body-mass index per event and sex."""
+    lines = raw.read_entries(spark, base_dir)
+    return analysis.body_profile_by_event(lines, entries.entry_clean(lines))
+
+
 # writing jobs ----------------------------------------------------------------
 
 def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,6 +34,13 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def save_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as the Parquet table ``name`` in a fresh folder under the shared folder; read it back."""
+    path = join_path(work_folder(df.sparkSession, "tables"), name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count ``df`` (kept in the block cache); mark it for broadcast when it has at most ``max_rows`` rows.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..domain import INDICATOR_COLUMNS
-from ..functions.expressions import medal_label, safe_ratio
+from ..functions.expressions import is_medal, medal_label, safe_ratio
 from ..operators.sizing import sized_broadcast
 from ..operators.stats import pearson
 from .star import Star
@@ -228,3 +228,42 @@ def athlete_id_conflicts(entries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("entries"),
     )
     return per.filter(F.col("variants") >= 2)
+
+
+def medal_streaks(entries: DataFrame) -> DataFrame:
+    """Per code, the longest run of consecutive Games of one season with a medal at each.
+
+    The Games of a season are the years found with it, whatever the code, so
+    years without Games break no run, and Games that a code missed do. Of
+    equally long runs the earliest counts, then the season first in order.
+    """
+    games = entries.select("Season", "Year").distinct().withColumn(
+        "__no", F.row_number().over(Window.partitionBy("Season").orderBy("Year")))
+    wins = entries.filter((is_medal("Medal") == 1) & F.col("NOC").isNotNull()).select("NOC", "Season", "Year").distinct()
+    order = Window.partitionBy("NOC", "Season").orderBy("Year")
+    runs = wins.join(F.broadcast(games), ["Season", "Year"]).withColumn(
+        "__run", F.col("__no") - F.row_number().over(order)
+    ).groupBy("NOC", "Season", "__run").agg(
+        F.count(F.lit(1)).alias("games"), F.min("Year").alias("first_year"), F.max("Year").alias("last_year"))
+    best = F.min(F.struct(-F.col("games"), "first_year", "Season", "games", "last_year")).alias("b")
+    return runs.groupBy("NOC").agg(best).select("NOC", "b.Season", "b.games", "b.first_year", "b.last_year")
+
+
+def body_profile_by_event(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Body measures of the lines that the cleaning keeps, per (Sport, Season, Event, Sex).
+
+    Statistics cover the ``measured`` lines, whose height and weight are both
+    finite and above 0; a group without any keeps its row with null statistics.
+    Quartiles are exact, interpolated between neighbours.
+    """
+    rows = lines.join(entries.select("line_no"), "line_no", "left_semi")
+    usable = F.lit(True)
+    for c in ("Height", "Weight"):
+        usable &= F.coalesce((F.col(c) > 0) & (F.col(c) < float("inf")) & ~F.isnan(c), F.lit(False))
+    values = {"height": F.col("Height"), "weight": F.col("Weight"), "bmi": F.col("Weight") / F.pow(F.col("Height") / 100, 2)}
+    stats = []
+    for name, value in values.items():
+        v = F.when(usable, value)
+        stats.append(F.avg(v).alias(f"{name}_mean"))
+        stats += [F.percentile(v, p).alias(f"{name}_{q}") for q, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))]
+    return rows.groupBy("Sport", "Season", "Event", "Sex").agg(F.count_if(usable).alias("measured"), *stats)

@@ -47,6 +47,11 @@ def dim_country(panel: DataFrame) -> DataFrame:
     return number_by_key(panel, ["NOC", "region"], "id_country")
 
 
+def code_keys(d_country: DataFrame) -> DataFrame:
+    """One country key per code: the smallest, when a code has several names."""
+    return d_country.groupBy("NOC").agg(F.min("id_country").alias("id_country"))
+
+
 def dim_event(entries: DataFrame) -> DataFrame:
     """Distinct (Event, Season, Sport), numbered by first appearance (smallest line_no)."""
     return number_by_first_seen(entries, ["Event", "Season", "Sport"], "line_no", "id_event")
@@ -67,7 +72,7 @@ def fact_athlete(
 ) -> DataFrame:
     """One row per enriched entry: five keys, the medal flag and the weighted score.
 
-    Keys match exactly, null to null; a miss gives null. When ``d_athlete``
+    Keys match exactly, null to null; a miss gives null, and no key adds rows. When ``d_athlete``
     is None it is the person dimension of these same entries: every
     (ID, Name, Sex) then finds exactly its own row, whose key is the ID, so
     the key is taken directly instead of joining the largest dimension.
@@ -83,7 +88,7 @@ def fact_athlete(
     else:
         rows = lookup_key(rows, d_athlete, {"ID": "id_athlete", "Name": "Name", "Sex": "Sex"},
                           "id_athlete", out_col="id_athlete")
-    rows = lookup_key(rows, d_country, ["NOC"], "id_country")
+    rows = lookup_key(rows, code_keys(d_country), ["NOC"], "id_country")
     rows = lookup_key(rows, d_event, ["Event", "Season", "Sport"], "id_event")
     rows = lookup_key(rows, d_date, ["Year"], "id_date")
     rows = lookup_key(rows, d_medal, {"__medal": "type_medal"}, "id_medal")
@@ -92,7 +97,7 @@ def fact_athlete(
 
 def fact_world(panel: DataFrame, d_country: DataFrame, d_date: DataFrame) -> DataFrame:
     """One row per panel row with its country and date keys; measures copied."""
-    rows = lookup_key(panel, d_country, ["NOC"], "id_country")
+    rows = lookup_key(panel, code_keys(d_country), ["NOC"], "id_country")
     rows = lookup_key(rows, d_date, ["Year"], "id_date")
     return rows.select(*FACT_WORLD_COLUMNS)
 

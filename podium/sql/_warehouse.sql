@@ -116,6 +116,9 @@ dim_country AS (
     SELECT CAST(row_number() OVER (ORDER BY NOC, region) AS BIGINT) AS id_country, NOC, region
     FROM (SELECT DISTINCT NOC, region FROM participation_panel)
 ),
+code_key AS (
+    SELECT NOC, min(id_country) AS id_country FROM dim_country GROUP BY NOC
+),
 dim_event AS (
     SELECT CAST(row_number() OVER (ORDER BY first_line, Event, Season, Sport) AS BIGINT) AS id_event,
            Event, Season, Sport
@@ -136,7 +139,7 @@ fact_athlete AS (
     FROM fact_rows r
     LEFT JOIN dim_athlete a ON r.ID IS NOT DISTINCT FROM a.id_athlete AND r.Name IS NOT DISTINCT FROM a.Name
                            AND r.Sex IS NOT DISTINCT FROM a.Sex
-    LEFT JOIN dim_country c ON r.NOC IS NOT DISTINCT FROM c.NOC
+    LEFT JOIN code_key c ON r.NOC IS NOT DISTINCT FROM c.NOC
     LEFT JOIN dim_event ev ON r.Event IS NOT DISTINCT FROM ev.Event AND r.Season IS NOT DISTINCT FROM ev.Season
                           AND r.Sport IS NOT DISTINCT FROM ev.Sport
     LEFT JOIN dim_date d ON r.Year IS NOT DISTINCT FROM d.Year
@@ -147,6 +150,6 @@ fact_world AS (
            p.per_Crois_PIB, p.per_Taux_ActivFemmes, p.per_pop_femmes, p.per_pop_urbaine, p.PIB,
            p.Population_Totale
     FROM participation_panel p
-    LEFT JOIN dim_country c ON p.NOC IS NOT DISTINCT FROM c.NOC
+    LEFT JOIN code_key c ON p.NOC IS NOT DISTINCT FROM c.NOC
     LEFT JOIN dim_date d ON p.Year IS NOT DISTINCT FROM d.Year
 ),
