@@ -12,10 +12,13 @@ import re
 from array import array
 from collections.abc import Iterable
 
+import numpy as np
 from tokenizers import Tokenizer
 
-#: Characters of remembered words; beyond it a task forgets them all and goes on.
-MEMORY_CHARS = 8_000_000
+#: Characters of remembered words; beyond it a task keeps only the latest texts' words.
+MEMORY_CHARS = 10_000_000
+#: New words are encoded this many at a time, joined by the spaces they stood behind.
+JOINED_WORDS = 64
 
 _EDGE = re.compile(r"\s\s|\A\s|\s\Z")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -33,22 +36,29 @@ class WordEncoder:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
         split = [(_CUT.split(t) if _EDGE.search(t) else t.split(" ")) if t else [""] for t in texts]
-        heads = self._ids([words.pop(0) for words in split])
-        if self._chars > MEMORY_CHARS:
-            self._known, self._chars = {}, 0
+        heads = self._tokenizer.encode_batch_fast([words.pop(0) for words in split], add_special_tokens=False)
+        current = {w for words in split for w in words}
+        self._learn(list(current.difference(self._known)))
         known = self._known
-        new = list({w for words in split for w in words}.difference(known))
-        known.update(zip(new, self._ids([" " + w for w in new])))
-        self._chars += sum(map(len, new))
-        return [head + b"".join(map(known.__getitem__, words)) for head, words in zip(heads, split)]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        out = []
-        for at in range(0, len(texts), 20_000):
-            encoded = self._tokenizer.encode_batch_fast(texts[at : at + 20_000], add_special_tokens=False)
-            out += [array("I", e.ids).tobytes() for e in encoded]
+        out = [array("I", h.ids).tobytes() + b"".join(map(known.__getitem__, words)) for h, words in zip(heads, split)]
+        if self._chars > MEMORY_CHARS:
+            self._known = {w: known[w] for w in current}
+            self._chars = sum(map(len, current))
         return out
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words as they are after a space."""
+        groups = [words[k : k + JOINED_WORDS] for k in range(0, len(words), JOINED_WORDS)]
+        for at in range(0, len(groups), 300):
+            part = groups[at : at + 300]
+            encoded = self._tokenizer.encode_batch([" " + " ".join(g) for g in part], add_special_tokens=False)
+            for group, e in zip(part, encoded):
+                starts = np.fromiter((start for start, _ in e.offsets), np.int64, len(e))
+                cuts = np.searchsorted(starts, np.cumsum([0, *(len(w) + 1 for w in group)])).tolist()
+                ids = array("I", e.ids).tobytes()
+                self._known.update(zip(group, (ids[4 * i : 4 * j] for i, j in zip(cuts, cuts[1:]))))
+        self._chars += sum(map(len, words))
+
 
 _encoders: dict[str, WordEncoder] = {}
 
