@@ -76,6 +76,13 @@ def code_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return save_table(_wh(spark, base_dir).code_clean, "nocReg_clean")
 
 
+def code_clean_from_csv(spark: SparkSession, base_dir: str, codes_csv: str) -> DataFrame:
+    """``code_clean`` with the code table read from headered CSV, where ``NA`` marks a gap."""
+    wh = _wh(spark, base_dir)
+    wh.noc_regions = raw.read_codes_csv(spark, codes_csv)
+    return save_table(wh.code_clean, "nocReg_clean")
+
+
 def entry_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned entry lines."""
     return save_table(entries.entry_clean(raw.read_entries(spark, base_dir)), "athlEvent_clean")
@@ -83,8 +90,7 @@ def entry_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def entry_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned entries with their country name."""
-    wh = _wh(spark, base_dir)
-    return save_table(entries.entry_enrich(wh.entry_clean, wh.code_clean), "merge_athl_reg_clean")
+    return save_table(_wh(spark, base_dir).entry_rows, "merge_athl_reg_clean")
 
 
 def entries_validate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,12 +115,12 @@ def duplicate_entry_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unmatched_region_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Codes whose enriched entries still lack a country name."""
-    return unmatched_keys(_wh(spark, base_dir).entry_enrich, "NOC", "region")
+    return unmatched_keys(_wh(spark, base_dir).entry_rows, "NOC", "region")
 
 
 def athlete_id_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Person ids seen with more than one name or sex spelling."""
-    return analysis.athlete_id_conflicts(_wh(spark, base_dir).entry_enrich)
+    return analysis.athlete_id_conflicts(_wh(spark, base_dir).entry_rows)
 
 
 # participation panel -------------------------------------------------------
@@ -268,7 +274,7 @@ def performance_indicator_panel(spark: SparkSession, base_dir: str) -> DataFrame
 
 def medal_table_by_games(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gold, silver and bronze counts per code at each Games."""
-    return analysis.medal_table_by_games(_wh(spark, base_dir).entry_enrich)
+    return analysis.medal_table_by_games(_wh(spark, base_dir).entry_rows)
 
 
 def top_countries_by_score(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -288,7 +294,7 @@ def athlete_career_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def multi_country_athletes(spark: SparkSession, base_dir: str) -> DataFrame:
     """People entered under more than one code."""
-    return analysis.multi_country_athletes(_wh(spark, base_dir).entry_enrich)
+    return analysis.multi_country_athletes(_wh(spark, base_dir).entry_rows)
 
 
 def medal_share_by_country_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -313,22 +319,22 @@ def age_quantiles_by_sport_approx(spark: SparkSession, base_dir: str) -> DataFra
 
 def distinct_athletes_by_year_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct people per Games year."""
-    return analysis.distinct_athletes_by_year_approx(_wh(spark, base_dir).entry_enrich)
+    return analysis.distinct_athletes_by_year_approx(_wh(spark, base_dir).entry_rows)
 
 
 def distinct_athletes_by_country_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact distinct people and entries per code and Games year."""
-    return analysis.distinct_athletes_by_country_year(_wh(spark, base_dir).entry_enrich)
+    return analysis.distinct_athletes_by_country_year(_wh(spark, base_dir).entry_rows)
 
 
 def games_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size of each Games."""
-    return analysis.games_summary(_wh(spark, base_dir).entry_enrich)
+    return analysis.games_summary(_wh(spark, base_dir).entry_rows)
 
 
 def female_share_by_sport(spark: SparkSession, base_dir: str) -> DataFrame:
     """Female and male entries and the female share per sport and Games year."""
-    return analysis.female_share_by_sport(_wh(spark, base_dir).entry_enrich)
+    return analysis.female_share_by_sport(_wh(spark, base_dir).entry_rows)
 
 
 def medal_streaks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -68,7 +68,12 @@ class Warehouse:
 
     @cached_property
     def entry_enrich(self) -> DataFrame:
-        return materialize(entries.entry_enrich(self.entry_clean, self.code_clean), "merge_athl_reg_clean")
+        return materialize(self.entry_rows, "merge_athl_reg_clean")
+
+    @property
+    def entry_rows(self) -> DataFrame:
+        """The enriched entries for a single reader: not written first, so column pruning reaches the scan."""
+        return entries.entry_enrich(self.entry_clean, self.code_clean)
 
     @cached_property
     def participation_panel(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import join_path
+from .csv import read_csv
 from .schemas import RAW_SCHEMAS
 
 
@@ -30,6 +31,11 @@ def read_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_raw(spark, base_dir, "noc_regions")
 
 
+def read_codes_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The code table as a headered CSV file or file set; empty fields and ``NA`` are null."""
+    return read_csv(spark, path, RAW_SCHEMAS["noc_regions"], null_value="NA")
+
+
 def read_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_raw(spark, base_dir, "noc_iso_map")
 

@@ -112,7 +112,7 @@ def test_integrity_report_counts_orphans_and_repeats(spark):
     dim = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "id int, v string")
     fact = spark.createDataFrame([(1,), (2,), (None,)], "fk int")
     pk = {(r["problem"], r["violations"]) for r in quality.primary_key_report("d", dim, "id").collect()}
-    fk = {(r["problem"], r["violations"]) for r in quality.foreign_key_report("f", fact, "fk", dim, "id").collect()}
+    fk = {(r["problem"], r["violations"]) for r in quality.foreign_keys_report("f", fact, [("fk", dim, "id")]).collect()}
     assert any(v == 1 for p, v in pk if "null" in p)
     assert any(v == 2 for p, v in pk if "null" not in p) or any(v == 1 for p, v in pk if "null" not in p)
     assert any(v == 1 for p, v in fk if "orphan" in p)

@@ -10,11 +10,13 @@ from podium import jobs
 from podium.plans.incremental import EntryMerger, PanelRefresher
 from podium.plans.entries import entry_clean
 from podium.plans.indicators import indicator_panel
+from podium.plans.kpis import slice_kpis
 from podium.plans.warehouse import Warehouse
 from podium.session import join_path, work_folder
 from podium.sources import tables as raw
 from podium.sources.csv import read_csv, write_csv
 from podium.sources.store import TableStore
+from podium.streaming.entries import ALL_BUT_LINE, first_seen_lines, read_entry_stream
 
 from .conftest import assert_same_rows, tables_dir
 
@@ -100,3 +102,40 @@ def test_streaks_count_consecutive_games(spark):
 def test_named_tables_are_returned_as_written(spark, data_root):
     out = jobs.indicator_records(spark, tables_dir(data_root, "sf0.001"))
     assert "indicator=" in out.select(F.input_file_name()).first()[0]
+
+
+def test_landed_code_table_in_csv(spark, tmp_path):
+    # made-up codes; lines end in a bare carriage return
+    path = tmp_path / "codes.csv"
+    path.write_bytes('NOC,region,notes\rAAA,"One, ""Two""",NA\rBBB,NA,\rCCC,Ünland,x\r'.encode())
+    got = sorted(tuple(r) for r in raw.read_codes_csv(spark, str(path)).collect())
+    assert got == [("AAA", 'One, "Two"', None), ("BBB", None, None), ("CCC", "Ünland", "x")]
+
+
+def test_single_reader_writes_no_entries(spark, data_root):
+    folder = tables_dir(data_root, "sf0.001")
+    read = jobs.medal_table_by_games(spark, folder).inputFiles()
+    assert any("athlete_events" in f for f in read) and not any("merge_athl_reg_clean" in f for f in read)
+
+
+def test_slice_of_one_athlete_with_chosen_kpis(spark, data_root):
+    wh = Warehouse.from_folder(spark, tables_dir(data_root, "sf0.001"))
+    score = F.expr("CASE lower(trim(Medal)) WHEN 'gold' THEN 3 WHEN 'silver' THEN 2 WHEN 'bronze' THEN 1 ELSE 0 END")
+    entries = wh.entry_enrich.withColumn("score", score)
+    best = entries.groupBy("ID").agg(F.sum("score").alias("s")).orderBy(F.desc("s"), "ID").first()["ID"]
+    want = entries.where(F.col("ID") == best).groupBy("Year").agg(F.count_if(F.col("score") > 0), F.sum("score"))
+    got = slice_kpis(wh.star, ["Year"], where={"id_athlete": best}, kpis=["total_medals", "weighted_score"])
+    assert got.columns == ["Year", "total_medals", "weighted_score"]
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_streams_go_on_after_a_restart(spark, data_root):
+    lines = raw.read_entries(spark, tables_dir(data_root, "sf0.001"))
+    landing, root = work_folder(spark, "stream-landing"), work_folder(spark, "stream-restart")
+    cut = lines.agg(F.max("line_no") / 2).first()[0]
+    parts = [lines.where(F.col("line_no") <= cut), lines.where((F.col("line_no") > cut) | (F.col("line_no") <= 50))]
+    for part in parts:  # the second arrival repeats some lines of the first
+        part.write.mode("append").parquet(landing)
+        seen = first_seen_lines(spark, read_entry_stream(spark, landing, files_per_batch=1), root)
+    want = lines.groupBy(*ALL_BUT_LINE).agg(F.min("line_no").alias("line_no"))
+    assert sorted(r.line_no for r in seen.collect()) == sorted(r.line_no for r in want.collect())
