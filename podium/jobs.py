@@ -2,7 +2,7 @@
 and returns the job's result as a DataFrame.
 
 The landing folder holds ``athlete_events``, ``noc_regions``,
-``indicator_pages`` and ``noc_iso_map`` as Parquet. Jobs that build a
+``indicator_pages``, ``noc_iso_map`` and ``games_hosts`` as Parquet. Jobs that build a
 warehouse table write it and return it as read back; they write under the shared folder named by ``spark.checkpoint.dir``.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analysis, entries, indicators, panel
+from .plans import analysis, entries, indicators, panel, performance
 from .plans.integrity import star_integrity
 from .plans.kpis import slice_kpis
 from .plans.warehouse import Warehouse
@@ -246,6 +246,15 @@ def kpi_summer_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     return slice_kpis(_wh(spark, base_dir).star, ["NOC"], where={"Season": "Summer"})
 
 
+def kpi_by_athlete_country_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Results per athlete, code and Games year, set against that country's indicators of the year."""
+    return slice_kpis(
+        _wh(spark, base_dir).star, ["id_athlete", "NOC", "Year"],
+        kpis=["total_medals", "weighted_score", "medals_per_urban_share", "medals_per_gdp_growth",
+              "medals_per_working_age", "score_per_capita"],
+    )
+
+
 def kpi_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     """A dashboard slice: medal KPIs per Summer sport and Games year, medal entries only."""
     return slice_kpis(
@@ -342,6 +351,23 @@ def medal_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.medal_streaks(entries.entry_clean(raw.read_entries(spark, base_dir)))
 
 
+def host_city_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Medals per code at each host city's Games beside its average at other Games of the season."""
+    return performance.host_city_effect(entries.entry_clean(raw.read_entries(spark, base_dir)), raw.read_hosts(spark, base_dir))
+
+
+def indicator_change_vs_medals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change of each indicator between a code's Games beside the change in its medals, then and one Games later."""
+    wh = _wh(spark, base_dir)
+    return performance.indicator_change_vs_medals(wh.entry_clean, wh.indicator_clean)
+
+
+def performance_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each indicator adds beside the others to explain the yearly medal score of codes."""
+    wh = _wh(spark, base_dir)
+    return performance.performance_regression(wh.entry_clean, wh.indicator_clean)
+
+
 def body_profile_by_event(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean and quartiles of height, weight and body-mass index per event and sex."""
     lines = raw.read_entries(spark, base_dir)
@@ -361,6 +387,17 @@ def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored_row_counts(store)
 
 
+def csv_warehouse_build(spark: SparkSession, entries_csv: str, codes_csv: str, panel_csv: str) -> DataFrame:
+    """Build every warehouse table from landed CSV files into a fresh store; the enriched entries as stored."""
+    from .plans.build import build_from_csv
+    from .session import work_folder
+    from .sources.store import TableStore
+
+    store = TableStore(spark, work_folder(spark, "csv-warehouse"))
+    build_from_csv(spark, entries_csv, codes_csv, panel_csv, store)
+    return store.read("merge_athl_reg_clean")
+
+
 def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export every warehouse table as CSV to a fresh folder; row counts read back."""
     from .plans.publish import export_csv

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..domain import (
     CLEAN_NAMES, FIRST_YEAR, INDICATOR_COLUMNS, INDICATOR_FILL, INDICATOR_LABELS, LAST_YEAR,
@@ -15,6 +16,12 @@ from ..sources.pages import classify_pages, flatten_records, latest_copies
 
 PANEL_KEY = ["ISO3Code", "Country_Name", "Year"]
 PANEL_COLUMNS = PANEL_KEY + list(INDICATOR_LABELS.values())
+PANEL_SCHEMA = T.StructType([
+    T.StructField("ISO3Code", T.StringType()),
+    T.StructField("Country_Name", T.StringType()),
+    T.StructField("Year", T.IntegerType()),
+    *[T.StructField(label, T.DoubleType()) for label in INDICATOR_LABELS.values()],
+])
 CLEAN_COLUMNS = ["NOC", "region", "Year"] + INDICATOR_COLUMNS
 
 

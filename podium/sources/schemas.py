@@ -35,6 +35,13 @@ NOC_ISO_MAP = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
+GAMES_HOSTS = T.StructType([
+    T.StructField("City", T.StringType()),
+    T.StructField("Year", T.IntegerType()),
+    T.StructField("Season", T.StringType()),
+    T.StructField("NOC", T.StringType()),
+])
+
 INDICATOR_PAGES = T.StructType([
     T.StructField("indicator_code", T.StringType()),
     T.StructField("page", T.IntegerType()),
@@ -55,5 +62,6 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "athlete_events": ATHLETE_EVENTS,
     "noc_regions": NOC_REGIONS,
     "noc_iso_map": NOC_ISO_MAP,
+    "games_hosts": GAMES_HOSTS,
     "indicator_pages": INDICATOR_PAGES,
 }

@@ -10,7 +10,7 @@ import pytest
 
 from podium.session import local_session
 
-RAW_TABLES = ["athlete_events", "noc_regions", "noc_iso_map", "indicator_pages"]
+RAW_TABLES = ["athlete_events", "noc_regions", "noc_iso_map", "indicator_pages", "games_hosts"]
 
 
 @pytest.fixture(scope="session")
