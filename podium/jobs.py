@@ -16,7 +16,7 @@ from .plans.kpis import slice_kpis
 from .plans.warehouse import Warehouse
 from .sources import tables as raw
 from .operators.aggregates import profile, unmatched_keys
-from .operators.sizing import save_table
+from .operators.sizing import materialize, save_table
 
 
 def _wh(spark: SparkSession, base_dir: str) -> Warehouse:
@@ -404,6 +404,7 @@ def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     from .session import work_folder
 
     wh = _wh(spark, base_dir)
+    wh.entry_clean = materialize(wh.entry_clean, "athlEvent_clean")
     tables = dict(wh.intermediate_tables())
     tables["athlEvent_clean"] = wh.entry_clean.drop("line_no")
     tables["merge_athl_reg_clean"] = wh.entry_enrich.drop("line_no")

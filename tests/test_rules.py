@@ -60,6 +60,25 @@ def test_merge_stopped_between_writes_equals_a_clean_run(spark, data_root):
     assert_same_rows([tuple(r) for r in merger.entries().select(*want.columns).collect()], [tuple(r) for r in want.collect()])
 
 
+def test_merge_rewrites_only_touched_sports(spark, data_root):
+    lines = raw.read_entries(spark, tables_dir(data_root, "sf0.001"))
+    cut = lines.agg(F.max("line_no") / 2).first()[0]
+    sport = lines.where(F.col("line_no") > cut).groupBy("Sport").count().orderBy(F.desc("count"), "Sport").first()["Sport"]
+    first, second = lines.where(F.col("line_no") <= cut), lines.where((F.col("line_no") > cut) & (F.col("Sport") == sport))
+    merger = EntryMerger(spark, TableStore(spark, work_folder(spark, "touched-test")))
+    merger.MAX_BATCHES = 1
+    merger.merge(first)
+    before = merger.entries().where(F.col("Sport") != sport).inputFiles()
+    merger.merge(second)
+    written = merger.store.read("entries")
+    assert written.count() and written.where(F.col("Sport") != sport).isEmpty()
+    assert {*before} <= {*merger.entries().inputFiles()}
+    assert not merger.merge(second)
+    landed = first.unionByName(second)
+    assert merger.landed().count() == landed.count()
+    assert_same_rows([tuple(r) for r in merger.entries().collect()], [tuple(r) for r in entry_clean(landed).collect()])
+
+
 @pytest.mark.parametrize("nth", [2, 3])
 def test_panel_refresh_stopped_between_writes_equals_a_clean_run(spark, data_root, nth):
     pages = raw.read_pages(spark, tables_dir(data_root, "sf0.001"))
