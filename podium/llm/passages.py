@@ -3,8 +3,10 @@
 A gear hash rolls over the bytes of a text, and a chunk ends where the hash is
 the smallest within ``REACH`` bytes on either side. Ends therefore depend only
 on the bytes around them, so text inserted before a passage shifts its chunks
-but does not change them. Chunks with equal digests in several documents are
-repeated; neighbouring ones join to passages.
+but does not change them. Neighbouring chunks form windows of a least length.
+Windows with equal digests in several documents are repeated, and overlapping
+ones join to passages. A short common phrase fills no window, so it decides
+nothing about the longer passages that contain it.
 """
 
 from __future__ import annotations
@@ -33,8 +35,13 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def chunk_texts(texts: list[str | None]) -> tuple[np.ndarray, ...]:
-    """Chunks of all texts: text number, chunk number, start and length in characters, 64-bit digest."""
+def window_texts(texts: list[str | None], min_chars: int) -> tuple[np.ndarray, ...]:
+    """Windows of all texts: text number, start and end in characters, 64-bit digest.
+
+    From every chunk on and up to every chunk there is the shortest window of
+    whole chunks with ``min_chars``, where the text has as many. Any run of
+    chunks that long is therefore covered by the windows inside it.
+    """
     raw = [(t or "").encode() for t in texts]
     data = np.frombuffer(bytes(_PAD) + b"".join(r + bytes(_PAD) for r in raw), np.uint8)
     begin = _PAD + np.cumsum([0, *(len(r) + _PAD for r in raw[:-1])])
@@ -59,10 +66,18 @@ def chunk_texts(texts: list[str | None]) -> tuple[np.ndarray, ...]:
     first = np.r_[True, text[1:] != text[:-1]][: len(ends)]
     starts = np.where(first, begin[text], np.r_[0, ends[:-1]][: len(ends)])
     sums = np.r_[np.uint64(0), np.cumsum(_LETTER[data] * _powers(_BASE, len(data)))]
-    digest = (sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts]
     chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
-    number = np.arange(len(ends)) - np.maximum.accumulate(np.where(first, np.arange(len(ends)), 0))
-    return text, number, chars[starts] - chars[begin[text]], chars[ends] - chars[starts], digest.view(np.int64)
+    left, right = chars[starts], chars[ends]
+    every = np.arange(len(ends))
+    head = np.r_[every, np.searchsorted(left, right - min_chars, side="right") - 1]
+    tail = np.r_[np.searchsorted(right, left + min_chars), every]
+    whole = (head >= 0) & (tail < len(ends))
+    head, tail = head[whole], tail[whole]
+    whole = text[head] == text[tail]
+    head, tail = np.divmod(np.unique(head[whole] * len(ends) + tail[whole]), max(len(ends), 1))
+    digest = (sums[ends[tail]] - sums[starts[head]]) * _powers(_INVERSE, len(data) + 1)[starts[head]]
+    offset = chars[begin[text[head]]]
+    return text[head], left[head] - offset, right[tail] - offset, digest.view(np.int64)
 
 
 def repeated_passages(
@@ -70,36 +85,45 @@ def repeated_passages(
 ) -> DataFrame:
     """One row per passage that other documents hold too: ``id_col``, start, length, first_id, first.
 
-    ``start`` (from 0) and ``length`` count characters. A passage is a run of
-    repeated chunks of at least ``min_chars``; up to a chunk at either edge of
-    the shared text may lie outside it. ``first_id`` is the smallest id that
-    holds any of its chunks, and ``first`` marks that document's own passage,
-    the one to keep. Null and empty texts and rows without id have none. Rows
-    that repeat an id count as one document. Other columns are not read.
+    ``start`` (from 0) and ``length`` count characters. A passage has at least
+    ``min_chars`` in common with ``first_id``, the smallest id that holds it; up
+    to a chunk at either edge of the shared text may lie outside it. ``first``
+    marks that document's own passage, the one to keep. Passages of a document
+    do not overlap: one to keep stays whole, and others beside it are reported
+    without the common part. Null and empty texts and rows without id have
+    none. Rows that repeat an id count as one document. Other columns are not
+    read.
     """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for at in range(0, len(frame), 500):
                 f = frame.iloc[at : at + 500]
-                text, number, start, length, digest = chunk_texts(f["text"].tolist())
-                yield pd.DataFrame({"id": f["id"].to_numpy()[text], "number": number, "start": start, "length": length, "digest": digest})
+                text, start, end, digest = window_texts(f["text"].tolist(), min_chars)
+                yield pd.DataFrame({"id": f["id"].to_numpy()[text], "start": start, "end": end, "digest": digest})
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text <> ''")
-    chunks = materialize(rows.mapInPandas(cut, "id long, number int, start int, length int, digest long"), "chunks")
+    windows = materialize(rows.mapInPandas(cut, "id long, start int, end int, digest long"), "windows")
     shared = (
-        chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+        windows.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    )
+    repeated = windows.join(shared.select("digest", "first_id"), "digest").withColumn("first", F.col("id") == F.col("first_id"))
+    order = Window.partitionBy("id").orderBy("start", "end")
+    joins = (F.lag("first_id").over(order) == F.col("first_id")) & (F.lag("end").over(order) >= F.col("start"))
+    passages = (
+        repeated.withColumn("opens", (~F.coalesce(joins, F.lit(False))).cast("int"))
+        .withColumn("passage", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("id", "passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"), F.min("first").alias("first"))
     )
-    repeated = chunks.join(shared.select("digest", "first_id"), "digest")
-    order = Window.partitionBy("id").orderBy("number")
+    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+    kept_before, kept_after = F.max(F.when(F.col("first"), F.col("end"))).over(before), F.min(F.when(F.col("first"), F.col("start"))).over(after)
     return (
-        repeated.withColumn("run", F.col("number") - F.dense_rank().over(order))
-        .groupBy("id", "run")
-        .agg(
-            F.min("start").alias("start"),
-            (F.max(F.col("start") + F.col("length")) - F.min("start")).alias("length"),
-            F.min("first_id").alias("first_id"),
+        passages.select(
+            "id", "first_id", "first",
+            F.greatest("start", F.when(F.col("first"), kept_before).otherwise(F.max("end").over(before))).alias("start"),
+            F.when(F.col("first"), F.col("end")).otherwise(F.least("end", kept_after)).alias("end"),
         )
-        .where(F.col("length") >= min_chars)
-        .select(F.col("id").alias(id_col), "start", "length", "first_id", (F.col("id") == F.col("first_id")).alias("first"))
+        .where("start < end")
+        .select(F.col("id").alias(id_col), "start", (F.col("end") - F.col("start")).alias("length"), "first_id", "first")
     )

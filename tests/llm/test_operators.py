@@ -216,6 +216,28 @@ def test_repeated_passages_are_found_despite_shifts(spark):
     assert repeated_passages(docs_of(spark, [])).count() == 0
 
 
+def test_a_common_phrase_does_not_take_the_passage_to_keep(spark):
+    shared = " ".join(prose(80, 7).split())
+    middle = len(shared) // 2
+    phrase = shared[middle - 40 : middle + 40]  # long enough for a chunk, too short for a passage
+    texts = [prose(40, 1) + phrase + prose(40, 2), prose(40, 3) + shared + prose(40, 4), prose(40, 5) + shared + prose(40, 6)]
+    rows = repeated_passages(docs_of(spark, texts)).collect()
+    assert sorted((r.doc_id, r.first_id, r.first) for r in rows) == [(1, 1, True), (2, 1, False)]
+    assert all(r.length > len(shared) - 120 for r in rows)
+
+
+def test_passages_to_keep_hold_every_shared_text(spark):
+    a, b = (" ".join(prose(60, s).split()) for s in (21, 22))
+    texts = [prose(30, 1) + a + prose(30, 2), prose(30, 3) + a + b + prose(30, 4), prose(30, 5) + a + b + prose(30, 6)]
+    rows = repeated_passages(docs_of(spark, texts)).collect()
+    left = [list(t) for t in texts]
+    for r in rows:
+        if not r.first:
+            left[r.doc_id][r.start : r.start + r.length] = [""] * r.length
+    left = ["".join(t) for t in left]
+    assert a in left[0] and b in left[1] and b[100:-100] not in left[2] and a[100:-100] not in left[1] + left[2]
+
+
 def test_surrogates_hide_values_and_keep_their_format(spark):
     # invented persons, addresses and keys
     secrets = ["ann.lee@mail.example.com", "203.0.113.77", "+1 (555) 555-0199", "4999 1234 5678 9012", "078-05-1120", "0123456789abcdef" * 2]
