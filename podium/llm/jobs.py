@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.sizing import materialize
 from ..session import join_path
 from .exact_dedup import mark_copies, without_space
 from .jaccard_join import near_duplicates
@@ -119,22 +120,42 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return mark_copies(docs.withColumn("text_sha256", digest), carry=["text_sha256"])
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored unique ``_row``, as ids may be null or repeat."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+
+
+def _rank() -> Column:
+    """Of several rows the one with the smallest id comes first, and one without id last."""
+    return F.struct(F.col("doc_id").isNull().alias("_unnamed"), "doc_id", "_row")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    return keyed.join(dropped, "_row", "left_anti").select(*(c for c in keyed.columns if c != "_row"))
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without those that the quality score rejects."""
-    rejected = _scored(docs, _read(spark, folder, "labels")).where("predicted = 0").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    labels = _read(spark, folder, "labels").select("doc_id", "quality").join(keyed.select("doc_id", "_row"), "doc_id")
+    scores = score_quality(keyed, labels, learn=_fold() == 0, calibrate=_fold() == 2, id_col="_row")
+    return _without(keyed, scores.where("score < 0.5").select("_row"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one document of each group of equal texts."""
-    dropped = mark_copies(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of equal texts."""
+    keyed = _keyed(docs)
+    marks = mark_copies(keyed.withColumn("_rank", _rank()), id_col="_rank")
+    return _without(keyed, marks.where("not kept").select("_rank._row"))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one document of each group of near copies."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near copies."""
+    keyed = _keyed(docs)
+    linked = near_duplicates(keyed, id_col="_row").where("n_links > 0").select("_row", "class_id")
+    members = materialize(linked.join(keyed.select("_row", "doc_id"), "_row"), "members")
+    kept = members.groupBy("class_id").agg(F.min(_rank()).alias("_best")).select("_best._row")
+    return _without(keyed, members.select("_row").join(kept, "_row", "left_anti"))
 
 
 def keep_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from podium.llm.exact_dedup import mark_copies
 from podium.llm.jaccard_join import near_duplicates
+from podium.llm.jobs import keep_one_copy, keep_one_near_copy, keep_quality
 from podium.llm.mixing import mix, rake
 from podium.llm.packing import fill_sequences, pack, token_pieces
 from podium.llm.passages import repeated_passages
@@ -171,6 +172,22 @@ def test_exact_copies_equal_brute_force(spark):
     assert mark_copies(docs_of(spark, [])).count() == 0
 
 
+def test_stages_decide_by_row_where_ids_repeat_or_lack(spark, tmp_path):
+    base = prose(80, 1)
+    rows = [(1, base), (1, base), (2, base), (2, prose(80, 2)), (None, base), (None, prose(80, 3)), (None, prose(80, 3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = sorted([(1, base), (2, prose(80, 2)), (None, prose(80, 3))], key=str)
+    for stage in (keep_one_copy, keep_one_near_copy):
+        assert sorted(map(tuple, stage(spark, docs, "").collect()), key=str) == want
+
+    good, bad = [prose(80, s) for s in range(150)], [prose(80, s).upper().replace(" ", "!! | ") for s in range(150)]
+    known = docs_of(spark, [t for p in zip(good, bad) for t in p]).select("doc_id", "text")
+    known.select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality")).write.parquet(str(tmp_path / "labels.parquet"))
+    more = spark.createDataFrame([(900, good[0]), (900, bad[0]), (None, good[1]), (None, bad[1])], "doc_id long, text string")
+    kept = keep_quality(spark, known.union(more), str(tmp_path)).where("doc_id is null or doc_id = 900").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(900, good[0]), (None, good[1])], key=str)
+
+
 def test_raking_meets_all_marginals():
     r = np.random.RandomState(1)
     members = [np.repeat(np.arange(4), 3), np.tile(np.arange(3), 4)]
