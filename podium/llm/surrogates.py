@@ -18,14 +18,34 @@ from ..operators.sizing import materialize
 EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+#: With a country code: 8 to 15 digits in any grouping.
+ABROAD = r"\+(?:\d[ ./-]?(?:\(\d{1,5}\)[ ./-]?)?){7,14}\d(?!\d)"
+#: Without one, as written in France, Germany, Spain and Russia.
+NATIONAL = (
+    r"(?:0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})"
+    r"|(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?[/-] ?| ))(?:\d{5,8}|\d{2,4}(?:[ -]\d{2,4}){1,3})"
+    r"|[6-9]\d\d(?:(?: \d{3}){2}|(?: \d\d){3})"
+    r"|8[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]\d\d[ -]\d\d)(?!\d)"
+)
 CARD = r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)"
+#: What a surrogate keeps of a phone number; of one without gaps only the first digit.
+COUNTRY = r"^(\+(?:\d{1,3}(?!\d)|\d))"
 SOCIAL = r"\d{3}-\d{2}-\d{4}(?![\d-])"
-SECRET = r"(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|AKIA[0-9A-Z]{16}|(?:sk|ghp|xox[bp])[_-][0-9A-Za-z_-]{16,}+)(?![\p{L}\p{N}])"
+MIXED = r"(?=[A-Za-z_-]*+\d)(?=[0-9a-z_-]*+[A-Z])(?=[0-9A-Z_-]*+[a-z])[0-9A-Za-z_-]{32,}+"
+SECRET = rf"(?:{MIXED}|" r"[0-9a-f]{32,}+|[0-9A-F]{32,}+|AKIA[0-9A-Z]{16}|(?:sk|ghp|xox[bp])[_-][0-9A-Za-z_-]{16,}+)(?![\p{L}\p{N}])"
+#: The value given to a name such as password: all of it in quotes, else a word with a digit.
+HOLDER = "password|passwd|pwd|passwort|kennwort|contraseña|clave|mot de passe|пароль|token|secret|api[_ -]?key|access[_ -]?key"
+ASSIGNED = (
+    r"(?<=[=:][ \"']{0,2})(?:"
+    rf"(?<=(?iu:{HOLDER})[\"']?+ ?[=:] ?\")(?=(?:[^\"\n\p{{L}}\p{{N}}]*[\p{{L}}\p{{N}}]){{6}})[^\"\n]++(?=\")"
+    rf"|(?<=(?iu:{HOLDER})[\"']?+ ?[=:] ?')(?=(?:[^'\n\p{{L}}\p{{N}}]*[\p{{L}}\p{{N}}]){{6}})[^'\n]++(?=')"
+    rf"|(?<=(?iu:{HOLDER})[\"']?+ ?[=:] ?)(?=[^\s\d\"',;]*+\d)(?=(?:[^\s\"',;\p{{L}}\p{{N}}]*[\p{{L}}\p{{N}}]){{6}})[^\s\"',;]++)"
+)
 MEN = "Mr|Herr|Monsieur|Señor|Господин"
 WOMEN = "Mrs|Ms|Miss|Frau|Madame|Mademoiselle|Señora|Señorita|Госпожа"
 NAME = rf"(?=[MHSFГ])(?:{MEN}|{WOMEN})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})"
 #: All kinds in one pattern; none starts inside a word or number.
-ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{EMAIL}|(?=[\d+(])(?:{ADDRESS}|{PHONE}|{CARD}|{SOCIAL})|{SECRET}|{NAME})"
+ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{ASSIGNED}|{EMAIL}|(?=[\d+(])(?:{ADDRESS}|{PHONE}|{CARD}|{SOCIAL}|{ABROAD}|{NATIONAL})|{SECRET}|{NAME})"
 
 #: Given names by gender and script, and family names by script.
 GIVEN = {
@@ -89,14 +109,14 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     """The surrogate of one detected value; letter case does not change what it derives from."""
     seed = F.sha2(F.concat_ws("\n", F.lit(key), F.lower(value), attempt, F.lit(key)), 256)
     domain = F.regexp_extract(value, r"(\.[^.]+)$", 1)
-    country = F.regexp_extract(value, r"^(\+\d+)", 1)
+    country = F.regexp_extract(value, COUNTRY, 1)
     octets = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda k: F.pmod(F.xxhash64(seed, k), F.lit(223)) + 1)
     return (
-        F.when(value.contains("@"), F.concat(_letters(F.regexp_replace(value, r"\.[^.]+$", ""), seed), domain))
+        F.when(value.rlike(f"^{EMAIL}$"), F.concat(_letters(F.regexp_replace(value, r"\.[^.]+$", ""), seed), domain))
         .when(value.rlike(rf"^{ADDRESS}$"), F.array_join(octets.cast("array<string>"), "."))
         .when(value.rlike("^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"), _letters(value, seed, latin="abcdef"))
         .when(value.rlike(f"^(?:{NAME})$"), _name(value, seed, attempt))
-        .otherwise(F.concat(country, _letters(F.regexp_replace(value, r"^\+\d+", ""), seed)))
+        .otherwise(F.concat(country, _letters(F.regexp_replace(value, COUNTRY, ""), seed)))
     )
 
 
@@ -127,7 +147,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """One row per row of ``docs``: ``id_col``, the text with surrogates, and n_replaced.
 
     Finds e-mail and IPv4 addresses, phone, card and social security numbers,
-    access keys, and names that follow a title. Everything else in a text stays
+    access keys, values given to names such as password, and names that follow a title. Everything else in a text stays
     as it is; null texts stay null with n_replaced 0. Null and repeated ids
     pass through. Other columns are dropped.
     """

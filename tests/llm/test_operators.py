@@ -272,6 +272,29 @@ def test_surrogates_hide_values_and_keep_their_format(spark):
     assert replace_personal_data(docs_of(spark, []), "key").count() == 0
 
 
+def test_phones_and_assigned_secrets_of_each_language_are_replaced(spark):
+    # invented numbers, passwords and keys
+    values = {
+        "Rufen Sie {} an": ["+49 30 5550199", "+49 (0)30 5550199", "030 5550199", "030/5550199", "+49305550199"],
+        "Llame al {} hoy": ["+34 612 555 678", "612 555 678", "612 55 56 78"],
+        "Appelez le {} demain": ["06 12 55 56 78", "06.12.55.56.78", "+33 6 12 55 56 78"],
+        "Звоните {} завтра": ["+7 912 555-01-99", "8 (912) 555-01-99"],
+        'password = "{}" ok': ["correct horse", "x@y.Secret99"],
+        "Passwort: {} ok": ["geheim42x"],
+        "contraseña: '{}' ok": ["abrete sesamo"],
+        "mot de passe : {} ok": ["ouvre7moi"],
+        "api_key={} ok": ["Zx81Qwerty"],
+        "see {} ok": ["aB3dE6gH9jK2mN5pQ8sT1vW4yZ7bC0eF"],
+    }
+    cases = [(form, v) for form, own in values.items() for v in own]
+    plain = ["on 05-12-2024 10:30 the token: is a word", "password: please ask", "in 2024 about 12 500 people"]
+    rows = {r.doc_id: r for r in replace_personal_data(docs_of(spark, [f.format(v) for f, v in cases] + plain), "key").collect()}
+    for k, (form, v) in enumerate(cases):
+        new = re.fullmatch(re.escape(form).replace(r"\{\}", "(.*)"), rows[k].text)
+        assert new and rows[k].n_replaced == 1 and new[1] != v and len(new[1]) == len(v), (v, rows[k])
+    assert [rows[len(cases) + k].text for k in range(3)] == plain
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     values = spark.range(6000).select(F.concat(F.lit("Mr Name"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("value"))
     first = values.select(surrogate(F.col("value"), "key", F.lit(0)))
