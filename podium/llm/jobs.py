@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators.sizing import materialize
 from ..session import join_path
 from .exact_dedup import mark_copies, without_space
+from .hard_negatives import hard_negatives
 from .jaccard_join import near_duplicates
 from .mixing import mix, text_form
 from .packing import pack, token_pieces
@@ -22,8 +23,10 @@ from .passages import repeated_passages
 from .quality import score_quality
 from .sequence_files import read_documents, write_sequences
 from .surrogates import replace_personal_data
+from .token_alignment import align_tokens
 from .token_counts import count_tokens
 from .vector_links import link_vectors
+from .web_archive import read_archives, write_archives
 
 CONTEXT_TOKENS = 2048
 SEQUENCE_TOKENS = 1024
@@ -120,6 +123,31 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return mark_copies(docs.withColumn("text_sha256", digest), carry=["text_sha256"])
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual these matches are."""
+    docs = _read(spark, folder, "documents")
+    aligned, _ = align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives; every page's record as read back, by page."""
+    files = write_archives(_read(spark, folder, "pages"), id_prefix="urn:page:")
+    page = lambda c: F.expr(f"try_cast(substring_index({c}, ':', -1) AS BIGINT)")
+    return read_archives(files, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"), "target_uri",
+    )
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; a seventh of the labels is shifted by one to confuse similar rows."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(_read(spark, folder, "embeddings"), anchor=F.col("vec_id") % 100 == 0, label=label)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """``docs`` with a stored unique ``_row``, as ids may be null or repeat."""
     return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
