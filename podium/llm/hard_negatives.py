@@ -167,4 +167,6 @@ def hard_negatives(
     anchors = rows.where("anchor").select("id", "label", "vector")
     blocks = anchors.groupBy("label").agg(F.ceil(F.count("*") / BLOCK_ANCHORS).alias("blocks"))
     split = anchors.join(blocks, "label").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    return split.groupBy("label", "block").applyInPandas(lambda f: mine(f, files, planes, count, low, high), RESULT)
+    # the anchors are few bytes but much work, so their number of tasks must not follow from their size
+    spread = split.repartition(vectors.sparkSession.sparkContext.defaultParallelism * 4, "label", "block")
+    return spread.groupBy("label", "block").applyInPandas(lambda f: mine(f, files, planes, count, low, high), RESULT)
