@@ -41,6 +41,15 @@ def save_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def broadcast_written(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a written table for broadcast when its files hold at most ``max_rows`` rows.
+
+    Beyond that a join with it shuffles both sides, and as both are then plain
+    shuffles, adaptive execution can split a partition that one key fills.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count ``df`` (kept in the block cache); mark it for broadcast when it has at most ``max_rows`` rows.
 
