@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.sizing import materialize
+from ..operators.sizing import broadcast_written, materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 HEAD_CHARS = 256
@@ -36,12 +36,14 @@ def mark_copies(
     """
     text = without_space(F.col(text_col))
     size, head = F.length(text), F.xxhash64(F.substring(text, 1, HEAD_CHARS))
-    open_groups = (
+    # written first, so that its size is known: while it is small, no text is shuffled to meet it
+    open_groups = materialize(
         docs.select(size.alias("_size"), head.alias("_head"))
         .groupBy("_size", "_head")
         .agg(F.count("*").alias("_n"))
         .where("_n > 1")
-        .select("_size", "_head", F.lit(True).alias("_open"))
+        .select("_size", "_head", F.lit(True).alias("_open")),
+        "open-groups",
     )
     rows = docs.select(
         F.col(id_col).alias("_id"),
@@ -51,20 +53,23 @@ def mark_copies(
         size.alias("_size"),
         head.alias("_head"),
     )
-    single = F.concat_ws(":", "_size", "_head")
+    # null for a text that has no other of its length and beginning
+    key = F.when(F.col("_open"), F.sha2(without_space(F.col("_text")), 256)).alias("_key")
     hashed = materialize(
-        rows.join(open_groups, ["_size", "_head"], "left").select(
-            "_id", "_carried", "_points",
-            F.when(F.col("_open"), F.sha2(without_space(F.col("_text")), 256)).otherwise(single).alias("_key"),
-        ),
+        rows.join(broadcast_written(open_groups), ["_size", "_head"], "left").select("_id", "_carried", "_points", key),
         "hashed",
     )
     best = F.min(F.struct(-F.col("_points"), F.col("_id").isNull(), F.col("_id").alias("id")))
-    groups = hashed.groupBy("_key").agg(best.alias("_best"), F.count("*").alias("_n"))
-    return hashed.join(groups, "_key").select(
+    groups = materialize(
+        hashed.where("_key is not null").groupBy("_key").agg(best.alias("_best"), F.count("*").alias("_n")).where("_n > 1"),
+        "groups",
+    )
+    alone = F.col("_n").isNull()
+    keep_id = F.when(alone, F.col("_id")).otherwise(F.col("_best.id"))
+    return hashed.join(broadcast_written(groups), "_key", "left").select(
         F.col("_id").alias(id_col),
         *(F.col("_carried")[c].alias(c) for c in carry),
-        F.col("_best.id").alias("keep_id"),
-        F.col("_n").alias("group_size"),
-        F.col("_id").eqNullSafe(F.col("_best.id")).alias("kept"),
+        keep_id.alias("keep_id"),
+        F.coalesce("_n", F.lit(1).cast("long")).alias("group_size"),
+        F.col("_id").eqNullSafe(keep_id).alias("kept"),
     )

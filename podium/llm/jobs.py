@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.sizing import materialize
+from ..operators.sizing import broadcast_written, materialize
 from ..session import join_path
 from .exact_dedup import mark_copies, without_space
 from .hard_negatives import hard_negatives
@@ -30,6 +31,8 @@ from .web_archive import read_archives, write_archives
 
 CONTEXT_TOKENS = 2048
 SEQUENCE_TOKENS = 1024
+#: Column for a stage's own row numbers.
+ROW = "_row_of_stage"
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -149,41 +152,48 @@ def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored unique ``_row``, as ids may be null or repeat."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+    """``docs`` with a unique number ``ROW``, as ids may be null or repeat: the number of its file and its place there."""
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias(ROW))
+    except AnalysisException:  # these rows are not as they lie in files
+        return _keyed(materialize(docs, "documents"))
+    paths = sorted(row[0] for row in placed.select("_file").distinct().collect())
+    files = docs.sparkSession.createDataFrame([(path, k << 40) for k, path in enumerate(paths)], "_file string, _first long")
+    return placed.join(F.broadcast(files), "_file").withColumn(ROW, F.col("_first") + F.col(ROW)).drop("_file", "_first")
 
 
 def _rank() -> Column:
     """Of several rows the one with the smallest id comes first, and one without id last."""
-    return F.struct(F.col("doc_id").isNull().alias("_unnamed"), "doc_id", "_row")
+    return F.struct(F.col("doc_id").isNull().alias("_unnamed"), "doc_id", ROW)
 
 
 def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
-    return keyed.join(dropped, "_row", "left_anti").select(*(c for c in keyed.columns if c != "_row"))
+    rows = broadcast_written(materialize(dropped.select(ROW), "dropped"))
+    return keyed.join(rows, ROW, "left_anti").drop(ROW)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without those that the quality score rejects."""
     keyed = _keyed(docs)
-    labels = _read(spark, folder, "labels").select("doc_id", "quality").join(keyed.select("doc_id", "_row"), "doc_id")
-    scores = score_quality(keyed, labels, learn=_fold() == 0, calibrate=_fold() == 2, id_col="_row")
-    return _without(keyed, scores.where("score < 0.5").select("_row"))
+    labels = _read(spark, folder, "labels").select("doc_id", "quality").join(keyed.select("doc_id", ROW), "doc_id")
+    scores = score_quality(keyed, labels, learn=_fold() == 0, calibrate=_fold() == 2, id_col=ROW)
+    return _without(keyed, scores.where("score < 0.5"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with one row of each group of equal texts."""
     keyed = _keyed(docs)
     marks = mark_copies(keyed.withColumn("_rank", _rank()), id_col="_rank")
-    return _without(keyed, marks.where("not kept").select("_rank._row"))
+    return _without(keyed, marks.where("not kept").select(f"_rank.{ROW}"))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with one row of each group of near copies."""
     keyed = _keyed(docs)
-    linked = near_duplicates(keyed, id_col="_row").where("n_links > 0").select("_row", "class_id")
-    members = materialize(linked.join(keyed.select("_row", "doc_id"), "_row"), "members")
-    kept = members.groupBy("class_id").agg(F.min(_rank()).alias("_best")).select("_best._row")
-    return _without(keyed, members.select("_row").join(kept, "_row", "left_anti"))
+    linked = near_duplicates(keyed, id_col=ROW).where("n_links > 0").select(ROW, "class_id")
+    members = materialize(linked.join(keyed.select(ROW, "doc_id"), ROW), "members")
+    kept = members.groupBy("class_id").agg(F.min(_rank()).alias("_best")).select(f"_best.{ROW}")
+    return _without(keyed, members.join(kept, ROW, "left_anti"))
 
 
 def keep_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

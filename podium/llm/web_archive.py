@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.sizing import MAX_BROADCAST_ROWS, materialize
+from ..operators.sizing import broadcast_written, materialize
 from ..session import join_path, work_folder
 from .files import locate
 
@@ -177,10 +177,8 @@ def write_archives(
         .agg(F.max("id").alias("latest"), F.count("*").alias("n")).where("n > 1").drop("n"),
         "repeated",
     )
-    if repeated.count() <= MAX_BROADCAST_ROWS:
-        repeated = F.broadcast(repeated)
     record_id = lambda c: F.concat(F.lit(id_prefix), F.col(c).cast("string"))
-    records = rows.join(repeated, ["sha", "hash"], "left").select(
+    records = rows.join(broadcast_written(repeated), ["sha", "hash"], "left").select(
         F.coalesce(record_id("id"), F.concat(F.lit(id_prefix), F.uuid())).alias("id"), "uri", "text",
         F.when(F.col("id") != F.col("latest"), record_id("latest")).alias("refers_to"),
     )
