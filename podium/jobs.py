@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .domain import INDICATOR_LABELS
 from .plans import analysis, entries, indicators, panel, performance
 from .plans.integrity import star_integrity
-from .plans.kpis import slice_kpis
+from .plans.kpis import drill_kpis, slice_kpis
 from .plans.warehouse import Warehouse
 from .sources import tables as raw
+from .sources.responses import read_responses
 from .operators.aggregates import profile, unmatched_keys
 from .operators.sizing import materialize, save_table
 
@@ -30,6 +32,12 @@ def indicator_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return save_table(indicators.sort_panel(indicators.indicator_panel(raw.read_pages(spark, base_dir))), "worldbank_indic")
 
 
+def indicator_files_load(spark: SparkSession, responses: str) -> DataFrame:
+    """Wide country-year panel built from a folder of landed response files."""
+    pages = read_responses(spark, responses, INDICATOR_LABELS)
+    return save_table(indicators.sort_panel(indicators.indicator_panel(pages)), "worldbank_indic")
+
+
 def indicator_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long form: one row per record of the used pages of the seven series."""
     return save_table(indicators.indicator_records(raw.read_pages(spark, base_dir)), "indicator_records", partition_by=("indicator",))
@@ -241,6 +249,12 @@ def kpi_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return slice_kpis(_wh(spark, base_dir).star, [])
 
 
+def kpi_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nine KPIs in total, per code, per Games year and per code and year."""
+    levels = {"total": [], "country": ["NOC"], "year": ["Year"], "country_year": ["NOC", "Year"]}
+    return drill_kpis(_wh(spark, base_dir).star, levels)
+
+
 def kpi_summer_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nine KPIs per code over Summer entries; country-year values unfiltered."""
     return slice_kpis(_wh(spark, base_dir).star, ["NOC"], where={"Season": "Summer"})
@@ -276,6 +290,11 @@ def indicator_correlation_by_country(spark: SparkSession, base_dir: str) -> Data
     return analysis.indicator_correlation_by_country(_wh(spark, base_dir).star)
 
 
+def indicator_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each indicator matters: rank correlation, interval of the plain one, and correlation within countries."""
+    return analysis.indicator_evidence(_wh(spark, base_dir).star)
+
+
 def performance_indicator_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """One analysis row per country-year: results with the seven indicators."""
     return analysis.performance_indicator_panel(_wh(spark, base_dir).star)
@@ -336,6 +355,12 @@ def distinct_athletes_by_country_year(spark: SparkSession, base_dir: str) -> Dat
     return analysis.distinct_athletes_by_country_year(_wh(spark, base_dir).entry_rows)
 
 
+def athletes_to_date_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Different people per country in, up to and new at each Games year, from stored summaries per code and year."""
+    summaries = save_table(analysis.athletes_by_code_year(_wh(spark, base_dir).entry_rows), "athletes_by_code_year")
+    return analysis.athletes_to_date_by_region(summaries)
+
+
 def games_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size of each Games."""
     return analysis.games_summary(_wh(spark, base_dir).entry_rows)
@@ -368,6 +393,11 @@ def performance_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return performance.performance_regression(wh.entry_clean, wh.indicator_clean)
 
 
+def body_mass_by_sport(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact median of body-mass index per sport, however many lines a sport has."""
+    return analysis.body_mass_by_sport(raw.read_entries(spark, base_dir))
+
+
 def body_profile_by_event(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean and quartiles of height, weight and body-mass index per event and sex."""
     lines = raw.read_entries(spark, base_dir)

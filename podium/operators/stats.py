@@ -23,14 +23,20 @@ def pearson(df: DataFrame, measures: Sequence[str], indicators: Sequence[str], b
         for m in measures for i in indicators
     ]))
     long = df.select(*by, pairs.alias("p")).select(*by, "p.*")
-    agg = long.groupBy(*by, "measure", "indicator").agg(
-        F.count("x").alias("n"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-    )
-    r = F.when(
-        (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-        F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")),
+    return correlate(long, [*by, "measure", "indicator"], "y", "x")
+
+
+def correlate(df: DataFrame, by: Sequence[str], y: str, x: str, least_variance: float = 0.0) -> DataFrame:
+    """(``by``, n, r): rows with ``x`` and their Pearson correlation with ``y``, which is never null.
+
+    r is null below two rows, or when a side's variance is at most ``least_variance``.
+    """
+    agg = df.groupBy(*by).agg(
+        F.count(x).alias("n"),
+        F.regr_sxy(y, x).alias("sxy"),
+        F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"),
     )
-    return agg.select(*by, "measure", "indicator", F.col("n").cast("bigint").alias("n"), r.alias("r"))
+    varied = lambda c: F.col(c) > least_variance * F.col("n")
+    r = F.when((F.col("n") >= 2) & varied("sxx") & varied("syy"), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    return agg.select(*by, F.col("n").cast("bigint").alias("n"), r.alias("r"))

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from ..domain import INDICATOR_COLUMNS
 from ..functions.expressions import is_medal, medal_label, safe_ratio
+from ..operators.distinct import count_members_to_date, summarise_members
+from ..operators.medians import group_medians
 from ..operators.sizing import sized_broadcast
 from ..operators.stats import pearson
+from .evidence import evidence
 from .star import Star
 
 MEASURES = ["medals", "score", "participants"]
@@ -48,6 +51,7 @@ def _correlation_grain(star: Star) -> DataFrame:
     rows = star.fact_world.join(res, on=["id_country", "id_date"], how="left")
     return rows.select(
         "id_country",
+        "id_date",
         F.coalesce(F.col("medals"), F.lit(0)).alias("medals"),
         F.coalesce(F.col("score"), F.lit(0)).alias("score"),
         (F.col("nbr_partic_femmes") + F.col("nbr_partic_hommes")).alias("participants"),
@@ -66,6 +70,17 @@ def indicator_correlation_by_country(star: Star) -> DataFrame:
     return pearson(grain, MEASURES, INDICATOR_COLUMNS, by=["NOC"])
 
 
+def indicator_evidence(star: Star) -> DataFrame:
+    """Rank correlation, interval and within-country correlation of each measure with each indicator."""
+    grain = _attach(_correlation_grain(star), star.dim_country, "id_country", ["NOC"])
+    grain = _attach(grain, star.dim_date, "id_date", ["Year"])
+    pairs = F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.lit(i).alias("indicator"), F.col(m).cast("double").alias("y"), F.col(i).alias("x"))
+        for m in MEASURES for i in INDICATOR_COLUMNS
+    ])
+    return evidence(grain.select(F.col("NOC").alias("unit"), F.col("Year").alias("time"), F.inline(pairs)))
+
+
 def medal_table_by_games(entries: DataFrame) -> DataFrame:
     """Gold, silver and bronze rows per (Year, Season, NOC); team medals count per member."""
     m = medal_label("Medal")
@@ -267,3 +282,25 @@ def body_profile_by_event(lines: DataFrame, entries: DataFrame) -> DataFrame:
         stats.append(F.avg(v).alias(f"{name}_mean"))
         stats += [F.percentile(v, p).alias(f"{name}_{q}") for q, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))]
     return rows.groupBy("Sport", "Season", "Event", "Sex").agg(F.count_if(usable).alias("measured"), *stats)
+
+
+def athletes_by_code_year(entries: DataFrame) -> DataFrame:
+    """Summaries of the people entered per (NOC, region, Year), from which any pool of them can be counted."""
+    return summarise_members(entries.where("region is not null"), ["NOC", "region", "Year"], "ID")
+
+
+def athletes_to_date_by_region(summaries: DataFrame) -> DataFrame:
+    """Different people that each country sent in a Games year, up to it, and for the first time; its codes pooled."""
+    counts = count_members_to_date(summaries, ["region"], "Year")
+    return counts.select(
+        "region", "Year", F.col("n_members").alias("athletes"), F.col("n_to_date").alias("athletes_to_date"),
+        F.col("n_new").alias("newcomers"),
+    )
+
+
+def body_mass_by_sport(lines: DataFrame) -> DataFrame:
+    """Per sport, how many landed lines have height and weight, and the exact median of their body-mass index."""
+    index = F.col("Weight") / F.pow(F.col("Height") / 100, 2)
+    rows = lines.where("Height > 0 and Weight > 0").select("Sport", index.alias("bmi"))
+    counts = rows.groupBy("Sport").agg(F.count("*").alias("measured"))
+    return counts.join(group_medians(rows, ["Sport"], "bmi"), "Sport").select("Sport", "measured", F.col("median").alias("bmi_median"))

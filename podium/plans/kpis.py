@@ -147,4 +147,35 @@ def slice_kpis(
     return out
 
 
-__all__ = ["slice_kpis", "KPI_COLUMNS", "ATTRIBUTE_DIMENSION"]
+def drill_kpis(star: Star, levels: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The nine KPIs of several levels in one result, each fact read once for all of them.
+
+    ``levels`` names each level's attributes, which must be of the country or
+    date dimension. One row per level and group, equal to the row that
+    ``slice_kpis`` gives; attributes by which a level does not group are null.
+    """
+    attrs = [*dict.fromkeys(a for by in levels.values() for a in by)]
+    for a in attrs:
+        if ATTRIBUTE_DIMENSION.get(a) not in WORLD_DIMENSIONS:
+            raise ValueError(f"cannot drill by {a!r}")
+    sets = [[F.col(a) for a in by] for by in levels.values()]
+    # grouping_id has a bit for each attribute by which a row is not grouped, the first one highest
+    names = {sum(2**k for k, a in enumerate(reversed(attrs)) if a not in by): name for name, by in levels.items()}
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), F.grouping_id().cast("int"))
+
+    def groups(fact: DataFrame, measures: list[Column]) -> DataFrame:
+        rows = _with_attributes(fact, star, attrs)
+        return rows.groupingSets(sets, *[F.col(a) for a in attrs]).agg(
+            level.alias("level"), *[F.grouping(a).alias(f"__all_{a}") for a in attrs], *measures
+        )
+
+    results = groups(star.fact_athlete, entry_measures()).select("level", *attrs, "total_medals", "weighted_score", "athletes")
+    world = groups(star.fact_world, world_measures())
+    for a in attrs:  # country-years without the attribute belong to none of its groups
+        world = world.where(F.col(a).isNotNull() | (F.col(f"__all_{a}") == 1))
+    world = world.select(F.col("level").alias("__level"), *[F.col(a).alias(f"__w_{a}") for a in attrs], *WORLD_VALUES)
+    same = [F.col("level") == F.col("__level"), *[F.col(a).eqNullSafe(F.col(f"__w_{a}")) for a in attrs]]
+    return results.join(world, same, "left").select("level", *attrs, *kpi_columns())
+
+
+__all__ = ["slice_kpis", "drill_kpis", "KPI_COLUMNS", "ATTRIBUTE_DIMENSION"]

@@ -25,10 +25,19 @@ def participation_counts(entries: DataFrame) -> DataFrame:
     )
 
 
+def by_code_year(clean: DataFrame) -> DataFrame:
+    """One row of indicators per (NOC, Year): of several country names the first in order, null last."""
+    first = F.min(F.struct(F.col("region").isNull(), "region", *INDICATOR_COLUMNS)).alias("row")
+    return clean.groupBy("NOC", "Year").agg(first).select("NOC", "Year", *[f"row.{c}" for c in INDICATOR_COLUMNS])
+
+
 def participation_panel(entries: DataFrame, clean_indicators: DataFrame) -> DataFrame:
-    """Counts with the cleaned indicators of the same (NOC, Year); no match gives nulls."""
+    """Counts with the cleaned indicators of the same (NOC, Year); no match gives nulls.
+
+    Each group has one row, also where the indicators know a code by several names.
+    """
     counts = participation_counts(entries)
-    return attach(counts, clean_indicators, ["NOC", "Year"], INDICATOR_COLUMNS).select(*PANEL_COLUMNS)
+    return attach(counts, by_code_year(clean_indicators), ["NOC", "Year"], INDICATOR_COLUMNS).select(*PANEL_COLUMNS)
 
 
 def participation_panel_crosswalk(
@@ -44,7 +53,7 @@ def participation_panel_crosswalk(
         crosswalk.select(F.col("noc").alias("NOC"), F.col("iso3code").alias("__code")),
         on="NOC", how="left",
     ).withColumn("__code", F.coalesce(F.col("__code"), F.col("NOC")))
-    ind = clean_indicators.select(F.col("NOC").alias("__code"), "Year", *INDICATOR_COLUMNS)
+    ind = by_code_year(clean_indicators).select(F.col("NOC").alias("__code"), "Year", *INDICATOR_COLUMNS)
     return mapped.join(ind, on=["__code", "Year"], how="left").select(*PANEL_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..domain import INDICATOR_COLUMNS
 from ..functions.expressions import is_medal, medal_score, safe_ratio
+from .panel import by_code_year
 
 #: Correlation matrices with a smaller eigenvalue than this count as singular.
 SINGULAR = 1e-11
@@ -38,12 +39,6 @@ def host_city_effect(entries: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
-def indicators_by_code_year(clean: DataFrame) -> DataFrame:
-    """One row of indicators per (NOC, Year): of several country names the first in order, null last."""
-    first = F.min(F.struct(F.col("region").isNull(), "region", *INDICATOR_COLUMNS)).alias("row")
-    return clean.groupBy("NOC", "Year").agg(first).select("NOC", "Year", *[f"row.{c}" for c in INDICATOR_COLUMNS])
-
-
 def indicator_change_vs_medals(entries: DataFrame, clean: DataFrame) -> DataFrame:
     """Each indicator's change between a code's consecutive Games beside that of its medals.
 
@@ -58,7 +53,7 @@ def indicator_change_vs_medals(entries: DataFrame, clean: DataFrame) -> DataFram
     changes = F.array(*[
         F.struct(F.lit(c).alias("indicator"), since(c).alias("indicator_change")) for c in INDICATOR_COLUMNS
     ])
-    rows = medals.join(indicators_by_code_year(clean), ["NOC", "Year"], "left").select(
+    rows = medals.join(by_code_year(clean), ["NOC", "Year"], "left").select(
         "NOC", "Season", "Year",
         F.lag("Year").over(games).alias("previous_year"),
         since("medals").alias("medals_change"),
@@ -78,7 +73,7 @@ def performance_regression(entries: DataFrame, clean: DataFrame) -> DataFrame:
     do not depend on units. One row per indicator: n, coefficient, r_squared.
     """
     scores = entries.where("NOC is not null").groupBy("NOC", "Year").agg(F.sum(medal_score()).alias("score"))
-    cases = scores.join(indicators_by_code_year(clean).na.drop(), ["NOC", "Year"])
+    cases = scores.join(by_code_year(clean).na.drop(), ["NOC", "Year"])
     return linear_fit(cases, "score", INDICATOR_COLUMNS)
 
 
