@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podium import jobs
-from podium.plans.incremental import EntryMerger, PanelRefresher
+from podium.operators.sizing import materialize
+from podium.plans import incremental
+from podium.plans.incremental import EntryMerger, PanelRefresher, refresh_star, stored_star
 from podium.plans.entries import entry_clean
 from podium.plans.indicators import indicator_panel
 from podium.plans.kpis import slice_kpis
@@ -46,15 +48,22 @@ def test_facts_keep_one_row_per_source_row(spark, data_root):
     assert wh.fact_world.count() == wh.participation_panel.count()
 
 
-def test_merge_stopped_between_writes_equals_a_clean_run(spark, data_root):
+def test_merge_stopped_between_writes_equals_a_clean_run(spark, data_root, monkeypatch):
     lines = raw.read_entries(spark, tables_dir(data_root, "sf0.001"))
-    first, second = lines.where("line_no <= 2000"), lines
-    merger = EntryMerger(spark, TableStore(spark, work_folder(spark, "merge-test")))
-    merger.merge(first)
-    stop_before_write(merger.store, 2)
+    merger = EntryMerger(spark, work_folder(spark, "merge-test"))
+    merger.merge(lines.where("line_no <= 2000"))
+    replace = incremental._replace_partitions
+
+    def stopping(df, by, path):
+        if by == "through":
+            raise Stopped
+        replace(df, by, path)
+
+    monkeypatch.setattr(incremental, "_replace_partitions", stopping)
     with pytest.raises(Stopped):
-        merger.merge(second)
-    merger.merge(second)
+        merger.merge(lines)
+    monkeypatch.undo()
+    merger.merge(lines)
     assert merger.landed().count() == lines.count()
     want = entry_clean(lines)
     assert_same_rows([tuple(r) for r in merger.entries().select(*want.columns).collect()], [tuple(r) for r in want.collect()])
@@ -62,23 +71,41 @@ def test_merge_stopped_between_writes_equals_a_clean_run(spark, data_root):
 
 def test_merge_rewrites_only_touched_sports(spark, data_root):
     lines = raw.read_entries(spark, tables_dir(data_root, "sf0.001"))
+    lines = lines.withColumn("Sport", F.when(F.col("Sport") != "Judo", F.col("Sport")).otherwise(F.when(F.col("ID") % 2 == 0, "")))
     cut = lines.agg(F.max("line_no") / 2).first()[0]
     sport = lines.where(F.col("line_no") > cut).groupBy("Sport").count().orderBy(F.desc("count"), "Sport").first()["Sport"]
-    first, second = lines.where(F.col("line_no") <= cut), lines.where((F.col("line_no") > cut) & (F.col("Sport") == sport))
-    merger = EntryMerger(spark, TableStore(spark, work_folder(spark, "touched-test")))
-    merger.MAX_BATCHES = 1
+    first = lines.where(F.col("line_no") <= cut)
+    second = lines.where((F.col("line_no") > cut) & F.coalesce("Sport", F.lit("")).isin(sport, ""))
+    merger = EntryMerger(spark, work_folder(spark, "touched-test"))
     merger.merge(first)
-    before = merger.entries().where(F.col("Sport") != sport).inputFiles()
+    others = lambda: {*merger.entries().inputFiles()} & {*before}
+    before = merger.entries().inputFiles()
     merger.merge(second)
-    written = merger.store.read("entries")
-    assert written.count() and written.where(F.col("Sport") != sport).isEmpty()
-    assert {*before} <= {*merger.entries().inputFiles()}
+    assert {f.rpartition("/")[0].rpartition("=")[2] for f in {*before} - others()} == {sport, "__HIVE_DEFAULT_PARTITION__"}
     assert not merger.merge(second)
     landed = first.unionByName(second)
     assert merger.landed().count() == landed.count()
     assert_same_rows([tuple(r) for r in merger.entries().collect()], [tuple(r) for r in entry_clean(landed).collect()])
 
 
+def test_a_stopped_star_refresh_leaves_the_last_star(spark, data_root):
+    wh = Warehouse.from_folder(spark, tables_dir(data_root, "sf0.001"))
+    entries = materialize(wh.entry_clean, "entries")
+    inputs = wh.code_clean, wh.indicator_clean
+    store = TableStore(spark, work_folder(spark, "star-test"))
+    rows = lambda star: {name: sorted(map(tuple, df.collect()), key=repr) for name, df in star.items()}
+    early = rows(refresh_star(store, entries.where("Year < 1960"), *inputs))
+    for nth in (6, 9):  # after the countries got other ids, and before the last table
+        stop_before_write(store, nth)
+        with pytest.raises(Stopped):
+            refresh_star(store, entries, *inputs)
+        assert rows(stored_star(store)) == early
+    late = rows(refresh_star(store, entries, *inputs))
+    assert {*early["dim_event"]} < {*late["dim_event"]} and {*early["dim_date"]} < {*late["dim_date"]}
+    assert len(late["fact_athlete"]) == entries.count()
+    assert {r[1] for r in late["fact_athlete"]} - {None} <= {r[0] for r in late["dim_country"]}
+
+
 @pytest.mark.parametrize("nth", [2, 3])
 def test_panel_refresh_stopped_between_writes_equals_a_clean_run(spark, data_root, nth):
     pages = raw.read_pages(spark, tables_dir(data_root, "sf0.001"))
