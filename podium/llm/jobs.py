@@ -7,6 +7,7 @@ files come from the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -65,8 +66,8 @@ def sequence_file_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data and secrets replaced by surrogates."""
-    key = os.environ.get("SURROGATE_KEY", "set SURROGATE_KEY for surrogates that nobody can derive")
+    """Every document with its personal data and secrets replaced by surrogates; without SURROGATE_KEY other ones in each run."""
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex()
     return replace_personal_data(_read(spark, folder, "documents"), key)
 
 

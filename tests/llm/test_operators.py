@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from podium.llm import mixing
 from podium.llm.exact_dedup import mark_copies
 from podium.llm.jaccard_join import near_duplicates
 from podium.llm.jobs import keep_one_copy, keep_one_near_copy, keep_quality
@@ -296,12 +297,54 @@ def test_phones_and_assigned_secrets_of_each_language_are_replaced(spark):
 
 
 def test_colliding_surrogates_are_drawn_again(spark):
-    values = spark.range(6000).select(F.concat(F.lit("Mr Name"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("value"))
+    values = spark.range(6000).select(F.concat(F.lit("Name"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("value"))
     first = values.select(surrogate(F.col("value"), "key", F.lit(0)))
     assert first.distinct().count() < 6000
     assert distinct_surrogates(values, "key").select("surrogate").distinct().count() == 6000
 
 
+def test_amounts_tables_and_book_numbers_stay(spark):
+    # invented figures
+    plain = [
+        "Umsatz 750 000 000 Euro", "650 000 000 francs", "900 100 200 | 700 300 400", "ISBN 978 316 148", "unos 612 555 678 euros",
+        "about 700 000 000 people", "at 12:30:45 or 10:15", "A1 and DE12 roads", "Dr. No",
+    ]
+    rows = {r.doc_id: r for r in replace_personal_data(docs_of(spark, plain), "key").collect()}
+    assert [rows[k].text for k in range(len(plain) - 1)] == plain[:-1]
+
+
+def test_all_forms_of_a_name_share_a_surrogate(spark):
+    # invented persons, accounts and addresses
+    texts = ["Mr. Smith met Mr Smith, Mr. John Smith and Mrs Smith", "Dr. Anna Weber", "Frau Weber", "Госпожа Иванова и Господин Иванова",
+             "IBAN DE89 3704 0044 0532 0130 00 ok", "host 2001:db8::8a2e:370:7334 ok"]
+    rows = {r.doc_id: r for r in replace_personal_data(docs_of(spark, texts), "key").collect()}
+    [family] = {m for m in re.findall(r"(\w+)(?= met|,| and|$)", rows[0].text)}
+    assert family != "Smith" and re.fullmatch(rf"Mr\. {family} met Mr {family}, Mr\. [A-Z][a-z]+ {family} and Mrs {family}", rows[0].text)
+    assert rows[1].text.split()[-1] == rows[2].text.split()[-1] != "Weber" and rows[1].text.startswith("Dr. ")
+    assert rows[3].text.split()[1] == rows[3].text.split()[-1] != "Иванова"
+    assert re.fullmatch(r"IBAN DE\d\d( \d{4}){4} \d\d ok", rows[4].text) and rows[4].text != texts[4]
+    assert re.fullmatch(r"host [0-9a-f]{4}:[a-f0-9]{3}::[0-9a-f]{4}:\d{3}:\d{4} ok", rows[5].text) and rows[5].text != texts[5]
+
+
+def test_a_format_with_too_few_texts_still_gives_every_value_its_own(spark):
+    values = spark.range(100, 1000).select(F.col("id").cast("string").alias("value"))  # made-up codes, most of all there are
+    found = distinct_surrogates(values, "key").collect()
+    assert len({r.surrogate for r in found}) == 900 and not {r.surrogate for r in found} & {r.value for r in found}
+
+
+def test_more_cells_than_fit_in_memory_get_the_same_probabilities(spark, monkeypatch):
+    r = random.Random(8)
+    rows = [(k, "word " * r.randrange(1, 40), r.choice("abc"), r.choice(["x", "y", None])) for k in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    options = {"dimensions": {"source": F.col("source"), "lang": F.col("lang")}, "targets": {"source": {"a": 0.6, "b": 0.4}}}
+    probabilities = lambda: {r.doc_id: (r.mix_probability, r.mix_drawn) for r in mix(df, **options).collect()}
+    small = probabilities()
+    monkeypatch.setattr(mixing, "MAX_CELLS", 2)
+    large = probabilities()
+    assert {k: v for k, (_, v) in large.items()} == {k: v for k, (_, v) in small.items()}
+    assert all(large[k][0] == pytest.approx(small[k][0], abs=1e-6) for k in small)
+
+
 def test_vector_links_equal_brute_force(spark):
     r = np.random.RandomState(2)
     rows, base = [], r.normal(size=(40, 16))
