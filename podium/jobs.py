@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .domain import INDICATOR_LABELS
-from .plans import analysis, entries, indicators, panel, performance
+from .plans import analysis, crosswalk, entries, indicators, outlook, panel, performance
 from .plans.integrity import star_integrity
 from .plans.kpis import drill_kpis, slice_kpis
 from .plans.warehouse import Warehouse
@@ -150,6 +150,12 @@ def codes_without_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     return panel.codes_without_indicators(wh.participation_panel, wh.indicator_clean)
 
 
+def crosswalk_suggest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indicator source codes for panel codes that it doesn't know, by country name."""
+    wh = _wh(spark, base_dir)
+    return crosswalk.crosswalk_suggest(wh.participation_panel, wh.indicator_clean, wh.noc_iso_map)
+
+
 def female_share_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Female and male entries and the female share per Games year."""
     return analysis.female_share_by_year(_wh(spark, base_dir).participation_panel)
@@ -376,6 +382,22 @@ def medal_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.medal_streaks(entries.entry_clean(raw.read_entries(spark, base_dir)))
 
 
+def event_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes, medal winners and concentration of the medals per event and Games."""
+    return analysis.event_depth(entries.entry_clean(raw.read_entries(spark, base_dir)))
+
+
+def medal_at_debut(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of athletes with a medal at their first Games, per sport and sex."""
+    return analysis.medal_at_debut(entries.entry_clean(raw.read_entries(spark, base_dir)))
+
+
+def medal_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Medals that each code could expect at a season's latest Games, beside the actual and previous ones."""
+    wh = _wh(spark, base_dir)
+    return outlook.medal_forecast(wh.entry_clean, wh.indicator_clean)
+
+
 def host_city_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Medals per code at each host city's Games beside its average at other Games of the season."""
     return performance.host_city_effect(entries.entry_clean(raw.read_entries(spark, base_dir)), raw.read_hosts(spark, base_dir))

@@ -304,3 +304,42 @@ def body_mass_by_sport(lines: DataFrame) -> DataFrame:
     rows = lines.where("Height > 0 and Weight > 0").select("Sport", index.alias("bmi"))
     counts = rows.groupBy("Sport").agg(F.count("*").alias("measured"))
     return counts.join(group_medians(rows, ["Sport"], "bmi"), "Sport").select("Sport", "measured", F.col("median").alias("bmi_median"))
+
+
+def event_depth(entries: DataFrame) -> DataFrame:
+    """Per event and Games: codes that entered, medals, codes that won some, and how few of them hold the medals.
+
+    The concentration adds up the squares of the codes' shares: 1 where one
+    code won everything, null without medals. Host cities of one Games are pooled.
+    """
+    games = ["Sport", "Event", "Season", "Year"]
+    won = entries.where("NOC is not null").groupBy(*games, "NOC").agg(F.sum(is_medal()).cast("bigint").alias("won"))
+    depth = won.groupBy(*games).agg(
+        F.count("*").alias("codes"), F.sum("won").alias("medals"), F.count_if(F.col("won") > 0).alias("medal_codes"),
+        F.sum(F.col("won").cast("double") * F.col("won")).alias("squares"),
+    )
+    share = safe_ratio("squares", F.col("medals").cast("double") * F.col("medals"))
+    return depth.withColumn("concentration", share).drop("squares")
+
+
+def medal_at_debut(entries: DataFrame) -> DataFrame:
+    """Per sport and sex: athletes who win a medal at their first Games, and Games before a first medal.
+
+    An athlete's Games are the distinct years of all their rows in the sport;
+    one listed with two sexes counts in both groups.
+    """
+    # the years of a person's career and its sexes are few
+    people = entries.groupBy("Sport", "ID").agg(
+        F.collect_set(F.struct("Sex")).alias("sexes"), F.collect_set("Year").alias("years"),
+        F.min(F.when(is_medal() == 1, F.col("Year"))).alias("first_medal"),
+    )
+    before = F.size(F.filter("years", lambda y: y < F.col("first_medal")))
+    careers = people.select("Sport", F.inline("sexes"), F.when(F.col("first_medal").isNotNull(), before).alias("before"))
+    groups = careers.groupBy("Sport", "Sex").agg(
+        F.count("*").alias("athletes"), F.count_if(F.col("before") == 0).alias("debut_medalists"),
+        F.count("before").alias("medalists"), F.avg("before").alias("games_before_medal"),
+    )
+    return groups.select(
+        "Sport", "Sex", "athletes", "debut_medalists", safe_ratio("debut_medalists", "athletes").alias("debut_share"),
+        "medalists", "games_before_medal",
+    )
