@@ -150,12 +150,14 @@ def _link_size(classes: DataFrame, size: int, threshold: float, recall: float) -
     members = indexed.groupBy("label", "cell").agg(F.count("*").alias("n"))
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
     stored = indexed.join(members, ["label", "cell"]).select(
-        "label", "cell", F.pmod(F.xxhash64("rep"), parts).cast("int").alias("part"), F.lit(0).alias("asks"), "rep", "copies", "vector"
+        "label", "cell", F.pmod(F.xxhash64("rep"), parts).cast("int").alias("part"), F.lit(0).alias("asks"), "rep", "copies", "vector",
+        F.col("cell").alias("home"), "visits",
     )
     asking = (
-        indexed.select("label", F.explode("visits").alias("cell"), "rep", "copies", "vector")
+        indexed.select("label", F.explode("visits").alias("cell"), "rep", "copies", "vector", F.col("cell").alias("home"))
         .join(members, ["label", "cell"])
-        .select("label", "cell", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.lit(1).alias("asks"), "rep", "copies", "vector")
+        .select("label", "cell", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.lit(1).alias("asks"), "rep", "copies", "vector",
+                "home", F.lit(None).cast("array<long>").alias("visits"))
     )
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,15 +180,28 @@ def _link_size(classes: DataFrame, size: int, threshold: float, recall: float) -
 
 
 def _verified(asks: pd.DataFrame, stock: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """A row per linked vector with the smallest id that it reaches here; links count for the asking side."""
+    """A row per linked vector with the smallest id that it reaches here, and its links.
+
+    A link counts for the asking side, and for the other one only if that does
+    not visit the asking one's home cell, where it would count it itself.
+    """
     a, b = asks["rep"].to_numpy(), stock["rep"].to_numpy()
-    linked = (_unit(asks["vector"]) @ _unit(stock["vector"]).T >= threshold) & (a[:, None] != b)
-    left, right = np.nonzero(linked)
+    left, right = np.nonzero((_unit(asks["vector"]) @ _unit(stock["vector"]).T >= threshold) & (a[:, None] != b))
+    if not len(left):
+        return pd.DataFrame({"rep": [], "root": [], "links": []}, dtype=np.int64)
     ids, place = np.unique(np.r_[a, b], return_inverse=True)
     left_at, right_at = place[left], place[len(a) + right]
     root = ids[local_roots(len(ids), left_at, right_at)]
+    homes, home = np.unique(asks["home"], return_inverse=True)
+    visits = np.concatenate(stock["visits"].to_numpy())
+    at = np.minimum(np.searchsorted(homes, visits), len(homes) - 1)
+    known = homes[at] == visits
+    returned = np.zeros((len(b), len(homes)), bool)
+    returned[np.repeat(np.arange(len(b)), stock["visits"].map(len))[known], at[known]] = True
+    one_sided = ~returned[right, home[left]]
     links = np.zeros(len(ids), np.int64)
     np.add.at(links, left_at, stock["copies"].to_numpy()[right])
+    np.add.at(links, right_at[one_sided], asks["copies"].to_numpy()[left[one_sided]])
     used = np.unique(np.r_[left_at, right_at])
     return pd.DataFrame({"rep": ids[used], "root": root[used], "links": links[used]})
 

@@ -363,3 +363,17 @@ def test_vector_links_equal_brute_force(spark):
     assert np.mean([got[k].component_id == full[k] for k in range(600)]) > 0.97
     assert [(got[k].n_links, got[k].component_id, got[k].kept) for k in range(600, 608)] == [(0, k, True) for k in range(600, 606)] + [(1, 606, True), (1, 606, False)]
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
+def test_links_count_for_both_ends(spark):
+    r = np.random.RandomState(9)
+    base = r.normal(size=(500, 12))
+    vectors = np.concatenate([base + r.normal(size=base.shape) * spread for spread in (0.0, 0.2, 0.25, 0.3, 0.3, 0.35)])
+    rows = [(k, v.tolist(), 1) for k, v in enumerate(vectors)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), recall=0.6).toPandas().set_index("vec_id")
+    x = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = (x @ x.T >= 0.93) & ~np.eye(len(x), dtype=bool)
+    n = got["n_links"].loc[range(len(x))].to_numpy()
+    assert (n <= near.sum(1)).all() and n.sum() % 2 == 0 and 0.7 * near.sum() < n.sum()
+    size = got.groupby("component_id")["n_links"].transform("size")
+    assert ((got["n_links"] > 0) == (size > 1)).all()
