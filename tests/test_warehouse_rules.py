@@ -11,7 +11,9 @@ from podium.jobs import indicator_files_load
 from podium.plans.kpis import drill_kpis, slice_kpis
 from podium.plans.panel import participation_panel
 from podium.plans.profile_upkeep import ProfileKeeper
+from podium.plans.publish import publish_star
 from podium.plans.star import Star, dim_country, fact_world
+from podium.session import work_folder
 from podium.sources.store import TableStore
 
 
@@ -58,6 +60,28 @@ def test_every_level_of_a_drill_down_equals_its_slice(star):
         drill_kpis(star, {"sport": ["Sport"]})
 
 
+def test_published_facts_join_people_without_a_shuffle_and_skip_other_years(spark, star):
+    for _ in range(2):  # the second time the tables exist
+        counts = publish_star(spark, star, "made_up_star", work_folder(spark, "publish-test"), buckets=4)
+        assert {r.table_name: r.row_count for r in counts.collect()}["fact_athlete"] == 5
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact, people = spark.table("made_up_star.fact_athlete"), spark.table("made_up_star.dim_athlete")
+        joined = fact.where("id_date = 1").join(people, "id_athlete")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert "PartitionFilters: [isnotnull(id_date" in plan
+        assert sorted(r.Name for r in joined.collect()) == ["Ann", "Bo"]
+        spark.sql("DROP TABLE made_up_star.dim_date")
+        spark.range(3).write.saveAsTable("made_up_star.dim_date")
+        with pytest.raises(ValueError, match="dim_date"):
+            publish_star(spark, star, "made_up_star", work_folder(spark, "publish-test"), buckets=4)
+        assert spark.table("made_up_star.dim_date").count() == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP DATABASE made_up_star CASCADE")
+
+
 def test_a_code_with_two_source_names_has_one_panel_row(spark):
     entries = spark.createDataFrame([("AAA", 2000, "Aland", "F")] * 3, "NOC string, Year int, region string, Sex string")
     schema = "NOC string, region string, Year int, " + ", ".join(f"{c} double" for c in INDICATOR_COLUMNS)
