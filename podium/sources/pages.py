@@ -73,15 +73,12 @@ def classify_pages(pages: DataFrame, codes: Iterable[str]) -> DataFrame:
 
     status, first that applies: 'not_listed', 'invalid', 'superseded',
     'empty', 'used'. records is the length of the records element when it is
-    a list, 0 when missing or null, null for an invalid body.
+    a list, 0 when missing or null, null where the status is invalid.
     """
     latest = pages.groupBy(*PAGE_KEY).agg(F.max("fetched_at").alias("__latest"))
     rows = pages.join(latest, on=PAGE_KEY, how="left")
     second = records_text("body")
     valid = is_json_array("body")
-    n_records = F.when(~valid, F.lit(None)).when(second.isNull(), F.lit(0)).otherwise(
-        F.json_array_length(second)
-    ).cast("bigint")
     status = (
         F.when(~F.col("indicator_code").isin(list(codes)), F.lit("not_listed"))
         .when(~valid, F.lit("invalid"))
@@ -89,6 +86,9 @@ def classify_pages(pages: DataFrame, codes: Iterable[str]) -> DataFrame:
         .when(second.isNull() | (F.json_array_length(second) == 0), F.lit("empty"))
         .otherwise(F.lit("used"))
     )
+    n_records = F.when(status == "invalid", F.lit(None)).when(second.isNull(), F.lit(0)).otherwise(
+        F.json_array_length(second)
+    ).cast("bigint")
     return rows.select(
         "indicator_code", "page", "fetched_at", status.alias("status"), n_records.alias("records")
     )
