@@ -31,6 +31,7 @@ def pages(spark):
         ("A", 4, T0, json.dumps([{"page": 4}])),                         # no records element
         ("B", 1, T0, "not json at all"),                                 # invalid body
         ("Z", 1, T0, body([rec("ITA", "Italy", 2001, 3.0)])),            # series not listed
+        ("Z", 2, T0, "not json at all"),
     ]
     return spark.createDataFrame(rows, SCHEMA)
 
@@ -44,7 +45,8 @@ def test_classify_pages(pages):
     assert got[("A", 3, T0)] == ("empty", 0)
     assert got[("A", 4, T0)] == ("empty", 0)
     assert got[("B", 1, T0)] == ("invalid", None)
-    assert got[("Z", 1, T0)][0] == "not_listed"
+    assert got[("Z", 1, T0)] == ("not_listed", 1)
+    assert got[("Z", 2, T0)] == ("not_listed", 0)
 
 
 def test_latest_copy_records_within_years(pages):
