@@ -24,12 +24,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.sizing import materialize
+from ..operators.sizing import broadcast_written, materialize
 from .components import components
-from .grouping import local_roots, pairs_within, whole_groups
+from .grouping import bounded_slices, local_roots, pairs_within, text_sizes, whole_groups
 from .shingles import BAND_ROWS, BANDS, HASHES, shingle_sets, sketches
 
+#: Members of a bucket that a task compares with as many others, and the shingles that they may have in all.
 BLOCK = 400
+BLOCK_SHINGLES = 1_000_000
 LOOKS = range(16, HASHES + 1, 16)
 
 
@@ -111,11 +113,11 @@ def near_duplicates(
 
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for at in range(0, len(frame), 1000):
-                f = frame.iloc[at : at + 1000].reset_index(drop=True)
+            for part in bounded_slices(text_sizes(frame["text"]), 1000):
+                f = frame.iloc[part].reset_index(drop=True)
                 sets = shingle_sets(f["text"].tolist(), words)
                 full = [k for k, s in enumerate(sets) if len(s)]
-                out = pd.DataFrame({"id": f["id"], "digest": None, "sketch": None}, dtype=object)
+                out = pd.DataFrame({"id": f["id"], "digest": None, "size": [len(s) for s in sets], "sketch": None}, dtype=object)
                 if full:
                     rows = sketches([sets[k] for k in full]).view(np.int64)
                     out.loc[full, "digest"] = pd.Series([_digest(sets[k]) for k in full], index=full)
@@ -124,19 +126,19 @@ def near_duplicates(
 
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = source.where("id is not null")
-    sketched = materialize(known.mapInPandas(sketch, "id long, digest binary, sketch array<long>"), "sketches")
+    sketched = materialize(known.mapInPandas(sketch, "id long, digest binary, size long, sketch array<long>"), "sketches")
     classes = materialize(
         sketched.where("digest is not null")
         .groupBy("digest")
-        .agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")),
+        .agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("sketch").alias("sketch")),
         "classes",
     )
 
-    bands = classes.select("rep", F.posexplode("sketch").alias("band", "value"))
-    shared = bands.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    bands = classes.select("rep", "size", F.posexplode("sketch").alias("band", "value"))
+    shared = bands.groupBy("band", "value").agg(F.count("*").alias("n"), F.sum("size").alias("total")).where("n > 1")
+    parts = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("total") / BLOCK_SHINGLES)).cast("int")
     members = (
-        bands.join(shared, ["band", "value"])
+        bands.drop("size").join(shared, ["band", "value"])
         .withColumn("side", F.pmod(F.xxhash64("rep"), parts).cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select(
@@ -173,7 +175,8 @@ def near_duplicates(
     pruned = materialize(
         candidates.repartition("block").sortWithinPartitions("block").mapInPandas(prune, columns), "candidates"
     )
-    texts = known.select(F.col("id").alias("rep"), "text")
+    asked = broadcast_written(pruned.select("rep"))
+    texts = known.select(F.col("id").alias("rep"), "text").join(asked, "rep", "left_semi")
     verified = materialize(
         pruned.join(texts, "rep")
         .repartition("block")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.sizing import materialize
+from .grouping import bounded_slices, byte_sizes
 from .tokens import task_encoder
 
 SHARD_PIECES = 20_000
@@ -44,8 +45,8 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = task_encoder(tokenizer_file)
         for batch in batches:
-            for at in range(0, len(batch), SLICE_DOCS):
-                part = batch.slice(at, SLICE_DOCS)
+            for places in bounded_slices(byte_sizes(batch["text"]), SLICE_DOCS):
+                part = batch[places]
                 rows = []
                 for k, ids in enumerate(encoder.encode(part["text"].to_pylist())):
                     ids += end

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.sizing import materialize
+from .grouping import bounded_slices, text_sizes
 
 REACH = 16
 _PAD = 64
@@ -32,7 +33,7 @@ _INVERSE = pow(_BASE, -1, 2**64)
 def _powers(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base, np.uint64)
     steps[:1] = 1
-    return np.multiply.accumulate(steps)
+    return np.multiply.accumulate(steps, out=steps)
 
 
 def window_texts(texts: list[str | None], min_chars: int) -> tuple[np.ndarray, ...]:
@@ -40,7 +41,9 @@ def window_texts(texts: list[str | None], min_chars: int) -> tuple[np.ndarray, .
 
     From every chunk on and up to every chunk there is the shortest window of
     whole chunks with ``min_chars``, where the text has as many. Any run of
-    chunks that long is therefore covered by the windows inside it.
+    chunks that long is therefore covered by the windows inside it. Arrays as
+    long as the texts are dropped as soon as their values at the chunks' ends
+    are known, so a byte of text takes about 20 bytes of memory.
     """
     raw = [(t or "").encode() for t in texts]
     data = np.frombuffer(bytes(_PAD) + b"".join(r + bytes(_PAD) for r in raw), np.uint8)
@@ -61,13 +64,21 @@ def window_texts(texts: list[str | None], min_chars: int) -> tuple[np.ndarray, .
     ends = np.flatnonzero((rolled == low) & (rolled < before) & inside) + 1
     while (within := (data[ends] & 0xC0) == 0x80).any():  # not inside a character
         ends[within] += 1
+    del rolled, low, before, inside
     ends = np.unique(np.r_[ends, (begin + sizes)[sizes > 0]])
     text = np.searchsorted(begin, ends - 1, side="right") - 1
     first = np.r_[True, text[1:] != text[:-1]][: len(ends)]
     starts = np.where(first, begin[text], np.r_[0, ends[:-1]][: len(ends)])
-    sums = np.r_[np.uint64(0), np.cumsum(_LETTER[data] * _powers(_BASE, len(data)))]
-    chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
-    left, right = chars[starts], chars[ends]
+    # a text never starts at the first byte, so there is always a byte before a chunk
+    sums = _powers(_BASE, len(data))
+    sums *= _LETTER[data]
+    np.cumsum(sums, out=sums)
+    sum_left, sum_right = sums[starts - 1], sums[ends - 1]
+    del sums
+    scale = _powers(_INVERSE, len(data))[starts]
+    chars = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
+    left, right, origin = (chars[at - 1].astype(np.int64) for at in (starts, ends, begin))
+    del chars
     every = np.arange(len(ends))
     head = np.r_[every, np.searchsorted(left, right - min_chars, side="right") - 1]
     tail = np.r_[np.searchsorted(right, left + min_chars), every]
@@ -75,8 +86,8 @@ def window_texts(texts: list[str | None], min_chars: int) -> tuple[np.ndarray, .
     head, tail = head[whole], tail[whole]
     whole = text[head] == text[tail]
     head, tail = np.divmod(np.unique(head[whole] * len(ends) + tail[whole]), max(len(ends), 1))
-    digest = (sums[ends[tail]] - sums[starts[head]]) * _powers(_INVERSE, len(data) + 1)[starts[head]]
-    offset = chars[begin[text[head]]]
+    digest = (sum_right[tail] - sum_left[head]) * scale[head]
+    offset = origin[text[head]]
     return text[head], left[head] - offset, right[tail] - offset, digest.view(np.int64)
 
 
@@ -97,8 +108,8 @@ def repeated_passages(
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for at in range(0, len(frame), 500):
-                f = frame.iloc[at : at + 500]
+            for part in bounded_slices(text_sizes(frame["text"]), 500):
+                f = frame.iloc[part]
                 text, start, end, digest = window_texts(f["text"].tolist(), min_chars)
                 yield pd.DataFrame({"id": f["id"].to_numpy()[text], "start": start, "end": end, "digest": digest})
 

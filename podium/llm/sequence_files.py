@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..operators.sizing import materialize
 from ..session import join_path, work_folder
+from .grouping import bounded_slices, byte_sizes
 from .tokens import task_encoder
 
 SLICE_DOCS = 500
@@ -51,8 +52,8 @@ def write_sequences(
         kind = np.dtype("<u2" if max(encoder.vocabulary_size, end_id + 1) <= 1 << 16 else "<u4")
         path = join_path(folder, f"{uuid.uuid4().hex}.arrow")
         for batch in batches:
-            for at in range(0, len(batch), SLICE_DOCS):
-                part = batch.slice(at, SLICE_DOCS)
+            for places in bounded_slices(byte_sizes(batch["text"]), SLICE_DOCS):
+                part = batch[places]
                 ids = [np.append(np.frombuffer(b, "<u4"), end_id) for b in encoder.encode(part["text"].to_pylist())]
                 rows = np.array([-(-len(i) // width) for i in ids])
                 values, mask = np.zeros(rows.sum() * width, kind), np.zeros(rows.sum() * width, bool)

@@ -7,6 +7,8 @@ import re
 import numpy as np
 import pandas as pd
 
+from .grouping import bounded_slices
+
 WORD = re.compile(r"\w+")
 BANDS = 24
 BAND_ROWS = 4
@@ -22,11 +24,14 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     underscores. A shorter text has one shingle of all its words; a null text
     or one without words has none.
     """
+    sizes = np.array([len(t or "") for t in texts], np.int64)
+    return [s for part in bounded_slices(sizes, len(texts)) for s in _shingle_sets(texts[part], words)]
+
+
+def _shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     split = [WORD.findall(t.lower()) if t else [] for t in texts]
     pad = [""] * words
     flat = np.array([w for s in split for w in (*s, *pad)], dtype=object)
-    if not len(flat):
-        return []
     one = pd.util.hash_array(flat, categorize=False)
     size = len(one) - words + 1
     run = np.zeros(size, np.uint64)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from array import array
 from collections import defaultdict
@@ -16,15 +17,16 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from podium.llm import mixing
+from podium.llm import grouping, jaccard_join, mixing
 from podium.llm.exact_dedup import mark_copies
 from podium.llm.jaccard_join import near_duplicates
 from podium.llm.jobs import keep_one_copy, keep_one_near_copy, keep_quality
 from podium.llm.mixing import mix, rake
 from podium.llm.packing import fill_sequences, pack, token_pieces
-from podium.llm.passages import repeated_passages
+from podium.llm.passages import repeated_passages, window_texts
 from podium.llm.quality import score_quality
 from podium.llm.sequence_files import open_sequences, read_documents, write_sequences
+from podium.llm.shingles import shingle_sets
 from podium.llm.surrogates import distinct_surrogates, replace_personal_data, surrogate
 from podium.llm.token_counts import TokenCounter, count_tokens
 from podium.llm.vector_links import link_vectors
@@ -151,6 +153,36 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs_of(spark, [])).count() == 0
 
 
+def test_long_near_copies_are_compared_in_smaller_blocks(spark, monkeypatch):
+    base = prose(900, 8).split(" ")
+    texts = [" ".join([*base, f"end{k}"]) for k in range(60)] + [prose(900, 9)]
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 10_000)  # about 11 of these texts
+    rows = near_duplicates(docs_of(spark, texts)).collect()
+    assert {(r.class_id, r.n_links) for r in rows} == {(0, 59), (60, 0)}
+
+
+def test_slices_hold_a_bounded_number_of_characters(monkeypatch):
+    monkeypatch.setattr(grouping, "SLICE_CHARS", 100)
+    sizes = np.array([0, 60, 40, 1, 500, 0, 0, 0, 100, 100])
+    cut = [(s.start, s.stop) for s in grouping.bounded_slices(sizes, 3)]
+    assert cut == [(0, 3), (3, 4), (4, 5), (5, 8), (8, 9), (9, 10)]
+    assert [*grouping.bounded_slices(np.array([], int), 3)] == []
+    texts = [None, "", prose(70, 1), prose(3, 2), "one", prose(90, 3)]
+    monkeypatch.undo()
+    whole = shingle_sets(texts, 5)
+    monkeypatch.setattr(grouping, "SLICE_CHARS", 100)
+    assert [*map(list, shingle_sets(texts, 5))] == [*map(list, whole)]
+
+
+def test_a_very_long_text_takes_little_memory_to_window():
+    text = prose(200_000, 4)
+    tracemalloc.start()
+    window_texts([text], 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * len(text.encode())
+
+
 def test_large_group_of_near_copies_is_compared_in_blocks(spark):
     base = prose(60, 5).split(" ")
     texts = [" ".join([*base, f"end{k}"]) for k in range(900)]
