@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .domain import INDICATOR_LABELS
-from .plans import analysis, crosswalk, entries, indicators, outlook, panel, performance
+from .plans import analysis, careers, crosswalk, entries, indicators, outlook, panel, performance
 from .plans.integrity import star_integrity
 from .plans.kpis import drill_kpis, slice_kpis
 from .plans.warehouse import Warehouse
@@ -392,6 +392,16 @@ def medal_at_debut(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.medal_at_debut(entries.entry_clean(raw.read_entries(spark, base_dir)))
 
 
+def age_at_peak(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age that wins most medals per sport, sex and decade, and how the mean age moved."""
+    return careers.age_at_peak(entries.entry_clean(raw.read_entries(spark, base_dir)))
+
+
+def team_continuity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of a code's people in a sport who were at its previous Games, beside the medals of both."""
+    return careers.team_continuity(entries.entry_clean(raw.read_entries(spark, base_dir)))
+
+
 def medal_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Medals that each code could expect at a season's latest Games, beside the actual and previous ones."""
     wh = _wh(spark, base_dir)

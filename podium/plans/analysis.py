@@ -164,12 +164,10 @@ def medal_share_by_country_year(star: Star) -> DataFrame:
     """Each known code's share of the medals of a Games year."""
     rows = _attach(star.fact_athlete, star.dim_date, "id_date", ["Year"])
     rows = _attach(rows, star.dim_country, "id_country", ["NOC"])
-    per_year = rows.groupBy("Year").agg(F.sum("is_medalist").alias("__all"))
-    per = rows.filter(F.col("NOC").isNotNull()).groupBy("Year", "NOC").agg(
-        F.sum("is_medalist").cast("bigint").alias("medals")
-    ).filter(F.col("medals") > 0)
-    joined = per.join(per_year, per["Year"].eqNullSafe(per_year["Year"]), "left").drop(per_year["Year"])
-    return joined.select("Year", "NOC", "medals", safe_ratio("medals", "__all").alias("share"))
+    per = rows.groupBy("Year", "NOC").agg(F.sum("is_medalist").cast("bigint").alias("medals"))
+    # the window adds up one row per code, those without a known code included
+    shares = per.withColumn("share", safe_ratio("medals", F.sum("medals").over(Window.partitionBy("Year"))))
+    return shares.filter(F.col("NOC").isNotNull() & (F.col("medals") > 0))
 
 
 def event_lifespan(star: Star) -> DataFrame:
@@ -256,7 +254,7 @@ def medal_streaks(entries: DataFrame) -> DataFrame:
         "__no", F.row_number().over(Window.partitionBy("Season").orderBy("Year")))
     wins = entries.filter((is_medal("Medal") == 1) & F.col("NOC").isNotNull()).select("NOC", "Season", "Year").distinct()
     order = Window.partitionBy("NOC", "Season").orderBy("Year")
-    runs = wins.join(F.broadcast(games), ["Season", "Year"]).withColumn(
+    runs = wins.join(games, ["Season", "Year"]).withColumn(
         "__run", F.col("__no") - F.row_number().over(order)
     ).groupBy("NOC", "Season", "__run").agg(
         F.count(F.lit(1)).alias("games"), F.min("Year").alias("first_year"), F.max("Year").alias("last_year"))

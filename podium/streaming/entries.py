@@ -28,8 +28,18 @@ def read_entry_stream(spark: SparkSession, folder: str, file_glob: str = "*.parq
     return reader.load(folder)
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(spark: SparkSession, query_builder, checkpoint: str) -> None:
+    """Run a stream until it is drained, with its state on the executors' disks instead of in their memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)  # a stream copies the settings when it starts
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     q.awaitTermination()
 
 
@@ -63,7 +73,7 @@ def medal_tally(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
         F.count_if(m == "Bronze").alias("bronze"),
     )
     log = BatchLog(spark, root, "medal_tally")
-    _run(tally.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.append(bid, df)),
+    _run(spark, tally.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.append(bid, df)),
          join_path(root, "_checkpoint", "medal_tally"))
     return latest_per_key(log.read_all(TALLY_SCHEMA), ["NOC"])
 
@@ -84,7 +94,7 @@ def participation_counts(spark: SparkSession, lines: DataFrame, root: str) -> Da
         F.count_if(F.col("Sex") == "M").alias("nbr_partic_hommes"),
     )
     log = BatchLog(spark, root, "participation_counts")
-    _run(counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.append(bid, df)),
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.append(bid, df)),
          join_path(root, "_checkpoint", "participation_counts"))
     return latest_per_key(log.read_all(COUNTS_SCHEMA), ["NOC", "Year"])
 
@@ -104,7 +114,7 @@ def quarantine(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
         good.append(bid, checked.filter(F.size("broken") == 0).drop("broken"))
         checked.unpersist()
 
-    _run(lines.writeStream.foreachBatch(sink), join_path(root, "_checkpoint", "quarantine"))
+    _run(spark, lines.writeStream.foreachBatch(sink), join_path(root, "_checkpoint", "quarantine"))
     return bad.read_all(QUARANTINE_SCHEMA).drop("__batch")
 
 
@@ -132,6 +142,6 @@ def first_seen_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFr
     def sink(df: DataFrame, bid: int) -> None:
         log.append(bid, df.filter(F.col("__first") == F.col("__last")).select(*ALL_BUT_LINE, "line_no"))
 
-    _run(seen.writeStream.outputMode("update").foreachBatch(sink), join_path(root, "_checkpoint", "first_seen"))
+    _run(spark, seen.writeStream.outputMode("update").foreachBatch(sink), join_path(root, "_checkpoint", "first_seen"))
     cols = [f.name for f in ATHLETE_EVENTS.fields]
     return log.read_all(ATHLETE_EVENTS).select(*cols)

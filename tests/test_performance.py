@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from podium.plans.careers import age_at_peak, team_continuity
 from podium.plans.performance import linear_fit
 from podium.session import work_folder
+from podium.sources.csv import read_csv, write_csv
 from podium.sources.tables import read_landed_csv
 
 
@@ -50,3 +53,37 @@ def test_landed_csv_keeps_text_and_finds_columns_by_name(spark, null, line_end):
     ).csv(path)
     got = {r["k"]: r["v"] for r in read_landed_csv(spark, path, rows.schema).collect()}
     assert got == {k: None if v in ("", "NA") else v for k, v in enumerate(texts)}
+
+
+def test_only_fields_with_line_breaks_keep_a_csv_file_in_one_task(spark):
+    schema = "k int, v string"
+    plain = [(k, 'a "quoted", part' if k % 2 else None) for k in range(2000)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        for rows, many in ((plain, True), ([*plain, (2000, "two\nlines")], False)):
+            path = f"{work_folder(spark, 'csv-test')}/rows"
+            write_csv(spark.createDataFrame(rows, schema).coalesce(1), path)
+            read = read_csv(spark, path, spark.createDataFrame([], schema).schema)
+            parts = read.select(F.spark_partition_id()).distinct().count()
+            assert (parts > 1) == many
+            assert sorted(map(tuple, read.collect())) == sorted(rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+# Made-up entries: person, code, year, medal, age.
+CAREERS = [
+    (1, "AAA", 2000, "Gold", 20), (1, "AAA", 2004, None, 24), (2, "AAA", 2000, None, 30), (2, "AAA", 2008, "Gold", 38),
+    (3, "AAA", 2004, "Silver", 22), (3, "AAA", 2008, "Bronze", 26), (3, "AAA", 2008, "Gold", 26), (4, "BBB", 2008, "Gold", 40),
+    (4, "BBB", 2012, "Gold", 44), (1, "BBB", 2012, "gold", 32), (5, None, 2012, None, None),
+]
+
+
+def test_careers_on_made_up_entries(spark):
+    rows = [(i, c, y, m, a, "Rowing", "Summer", "F") for i, c, y, m, a in CAREERS]
+    entries = spark.createDataFrame(rows, "ID long, NOC string, Year int, Medal string, Age int, Sport string, Season string, Sex string")
+    teams = {(r.NOC, r.Year): (r.previous_year, r.people, r.returning, r.medals, r.previous_medals) for r in team_continuity(entries).collect()}
+    # person 2 missed 2004, so only person 3 returns in 2008; person 1 is new to BBB in 2012
+    assert teams == {("AAA", 2004): (2000, 2, 1, 1, 1), ("AAA", 2008): (2004, 2, 1, 3, 1), ("BBB", 2012): (2008, 2, 1, 2, 1)}
+    ages = {r.decade: (r.medals, r.peak_age, r.mean_age, r.mean_age_shift) for r in age_at_peak(entries).collect()}
+    assert ages == {2000: (6, 26, 172 / 6, None), 2010: (2, 32, 38.0, 38.0 - 172 / 6)}
