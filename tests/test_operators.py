@@ -3,10 +3,15 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from podium.operators import aggregates, cleaning, dimension, impute, joins, quality, stats
+from podium.operators.aggregates import keep_first
+from podium.operators.repeats import drop_repeats, split_repeats
 from podium.operators.sizing import sized_broadcast
 
+from .conftest import assert_same_rows
+
 
 def rows(df, order=None):
     out = [tuple(r) for r in df.collect()]
@@ -167,3 +172,20 @@ def test_median_cascade_equals_level_by_level(spark):
         slow = impute.impute(slow, {"v": "median"}, by, flag=flag)
     key = lambda r: tuple((x is None, str(x)) for x in r)
     assert sorted(map(tuple, fast.collect()), key=key) == sorted(map(tuple, slow.collect()), key=key)
+
+
+def test_only_rows_that_may_have_repeats_are_compared_in_full(spark):
+    rows = [(i, None if i % 3 else "x", i) for i in range(2000)] + [(i, None if i % 3 else "x", 5000 - i) for i in range(20)]
+    df = spark.createDataFrame(rows, "a long, b string, line long").repartition(4)
+    single, others = split_repeats(df, ["a", "b"])
+    assert 40 <= others.count() < 200 and single.count() + others.count() == len(rows)
+    assert single.where("a < 20").isEmpty()
+    assert_same_rows(drop_repeats(df, ["a", "b"], "line").collect(), keep_first(df, ["a", "b"], "line").collect())
+    # with a single place for all digests every row is compared
+    assert split_repeats(df, ["a", "b"], max_places=1)[0].isEmpty()
+
+
+def test_rows_without_repeats_and_fully_repeated_rows(spark):
+    df = spark.createDataFrame([(1, None), (2, "b"), (None, "b")], "a int, b string").withColumn("line", F.lit(7))
+    for rows in (df, df.union(df), df.limit(0)):
+        assert_same_rows(drop_repeats(rows, ["a", "b"], "line").collect(), df.collect() if not rows.isEmpty() else [])
