@@ -26,9 +26,11 @@ def medal_forecast(entries: DataFrame, clean: DataFrame) -> DataFrame:
     indicators count as average. Without enough past Games to learn from, the
     previous count is the forecast.
     """
-    medals = entries.where("NOC is not null").groupBy("Season", "Year", "NOC").agg(F.sum(is_medal()).alias("medals"))
+    # written, as the entries would otherwise be cleaned anew for each of its uses
+    won = materialize(entries.groupBy("Season", "Year", "NOC").agg(F.sum(is_medal()).alias("medals")), "medals-won")
+    medals = won.where("NOC is not null")
     # a row per Games; codes that missed one have 0 medals there
-    games = entries.select("Season", "Year").distinct()
+    games = won.select("Season", "Year").distinct()
     games = games.withColumn("latest", F.col("Year") == F.max("Year").over(Window.partitionBy("Season")))
     codes = medals.join(games, ["Season", "Year"]).where("not latest").groupBy("Season", "NOC").agg(F.min("Year").alias("first"))
     counts = codes.join(games, "Season").where("Year >= first").join(medals, ["Season", "Year", "NOC"], "left").na.fill(0, ["medals"])

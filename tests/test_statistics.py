@@ -8,11 +8,14 @@ from statistics import median
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from podium.domain import INDICATOR_COLUMNS
 from podium.operators.distinct import count_members, count_members_to_date, summarise_members
 from podium.operators.medians import group_medians
 from podium.operators.ranks import average_ranks
 from podium.plans.evidence import evidence
+from podium.plans.outlook import medal_forecast
 
 
 def test_summaries_count_any_pool_without_the_rows(spark):
@@ -30,6 +33,22 @@ def test_summaries_count_any_pool_without_the_rows(spark):
         assert (x.n_members, x.n_to_date, x.n_new) == (now, to_date, to_date - before)
 
 
+def test_forecast_reads_the_entries_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(medal):
+        read.add(1)
+        return medal
+
+    codes = [("Summer", year, code, medal) for year in (2000, 2004, 2008) for code in ("AAA", "BBB") for medal in ("Gold", "Aucune")]
+    entries = spark.createDataFrame(codes, "Season string, Year int, NOC string, Medal string").withColumn("Medal", counted("Medal"))
+    clean = spark.createDataFrame([], "NOC string, region string, Year int, " + ", ".join(f"{c} double" for c in INDICATOR_COLUMNS))
+    rows = medal_forecast(entries, clean).collect()
+    assert sorted((r.NOC, r.Year, r.medals, r.previous_medals) for r in rows) == [("AAA", 2008, 1, 1), ("BBB", 2008, 1, 1)]
+    assert read.value == len(codes)
+
+
 def test_medians_of_large_groups_are_exact(spark):
     r = random.Random(2)
     groups = {
