@@ -1,9 +1,9 @@
 """Exact distinct counts from stored summaries that can be merged.
 
-A summary marks each member's number in bitmaps of 32,768 bits, one row per
-group and stretch of numbers. Merging groups is a bitwise or, so the distinct
-members of any pool of groups are counted from the summaries alone, where
-counts could not be added up.
+A summary lists each member of a group once. The distinct members of any pool
+of groups are counted from the summaries alone, where counts could not be
+added up. Its size follows the number of members, however thinly a group's
+members are spread over all numbers.
 """
 
 from __future__ import annotations
@@ -15,16 +15,13 @@ from pyspark.sql import functions as F
 
 
 def summarise_members(df: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """(``keys``, stretch, members): which whole numbers of ``member`` occur per group; null is no member."""
-    return df.groupBy(*keys, F.bitmap_bucket_number(member).alias("stretch")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(member)).alias("members")
-    )
+    """(``keys``, member): which values of ``member`` occur per group; null is no member."""
+    return df.where(F.col(member).isNotNull()).select(*keys, F.col(member).alias("member")).distinct()
 
 
 def count_members(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(``by``, n_members): distinct members of every pool of summarised groups."""
-    pooled = summaries.groupBy(*by, "stretch").agg(F.bitmap_or_agg("members").alias("members"))
-    return pooled.groupBy(*by).agg(F.coalesce(F.sum(F.bitmap_count("members")), F.lit(0)).alias("n_members"))
+    return summaries.groupBy(*by).agg(F.count_distinct("member").alias("n_members"))
 
 
 def count_members_to_date(summaries: DataFrame, by: Sequence[str], time: str) -> DataFrame:
@@ -34,13 +31,7 @@ def count_members_to_date(summaries: DataFrame, by: Sequence[str], time: str) ->
     ``n_to_date`` those up to and including this one.
     """
     by = [*by]
-    pooled = summaries.groupBy(*by, time, "stretch").agg(F.bitmap_or_agg("members").alias("members"))
-    # at most one row per time and stretch of numbers
-    over = Window.partitionBy(*by, "stretch").orderBy(time)
-    so_far = pooled.withColumn("so_far", F.bitmap_count(F.bitmap_or_agg("members").over(
-        over.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    new = F.col("so_far") - F.coalesce(F.lag("so_far").over(over), F.lit(0))
-    per_time = so_far.withColumn("new", new).groupBy(*by, time).agg(
-        F.sum(F.bitmap_count("members")).alias("n_members"), F.sum("new").alias("n_new")
-    )
+    times = summaries.groupBy(*by, "member").agg(F.collect_set(time).alias("times"))
+    seen = times.select(*by, F.array_min("times").alias("first"), F.explode("times").alias(time))
+    per_time = seen.groupBy(*by, time).agg(F.count("*").alias("n_members"), F.count_if(F.col(time) == F.col("first")).alias("n_new"))
     return per_time.withColumn("n_to_date", F.sum("n_new").over(Window.partitionBy(*by).orderBy(time)))

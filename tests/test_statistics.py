@@ -33,6 +33,13 @@ def test_summaries_count_any_pool_without_the_rows(spark):
         assert (x.n_members, x.n_to_date, x.n_new) == (now, to_date, to_date - before)
 
 
+def test_summaries_of_thinly_spread_members_stay_small(spark):
+    rows = [("a", i * 1_000_003) for i in range(200)] * 2
+    summaries = summarise_members(spark.createDataFrame(rows, "code string, person long"), ["code"], "person")
+    sizes = [sum(len(v) if hasattr(v, "__len__") else 8 for v in row) for row in summaries.collect()]
+    assert sum(sizes) < 200 * 20 and count_members(summaries).first()[0] == 200
+
+
 def test_forecast_reads_the_entries_once(spark):
     read = spark.sparkContext.accumulator(0)
 
