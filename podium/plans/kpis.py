@@ -72,14 +72,17 @@ def _filter(df: DataFrame, where: Mapping[str, object], attrs: Sequence[str]) ->
     return df
 
 
-def entry_measures() -> list[Column]:
+def entry_sums() -> list[Column]:
     return [
         F.sum("is_medalist").cast("bigint").alias("total_medals"),
         F.sum("score_pondere").cast("bigint").alias("weighted_score"),
-        F.count_distinct("id_athlete").cast("bigint").alias("athletes"),
     ]
 
 
+def entry_measures() -> list[Column]:
+    return [*entry_sums(), F.count_distinct("id_athlete").cast("bigint").alias("athletes")]
+
+
 def world_measures() -> list[Column]:
     return [
         F.avg(F.col("per_pop_urbaine") / F.lit(100.0)).alias("u"),
@@ -147,6 +150,22 @@ def slice_kpis(
     return out
 
 
+def _people_per_level(entries: DataFrame, levels: Mapping[str, Sequence[str]], attrs: Sequence[str]) -> DataFrame:
+    """(__level, __p_<attribute>.., athletes): different people in each group of each level.
+
+    The rows are reduced to one per person before they are multiplied by the
+    levels, and then only counts are grouped.
+    """
+    people = entries.where("id_athlete is not null").groupBy("id_athlete").agg(F.collect_set(F.struct(*attrs)).alias("found"))
+
+    def groups_of(name: str, by: Sequence[str]) -> Column:
+        group = lambda g: F.struct(F.lit(name).alias("__level"), *[F.when(F.lit(a in by), g[a]).alias(f"__p_{a}") for a in attrs])
+        return F.array_distinct(F.transform("found", group))
+
+    member_of = F.concat(*[groups_of(name, by) for name, by in levels.items()])
+    return people.select(F.inline(member_of)).groupBy("__level", *[f"__p_{a}" for a in attrs]).agg(F.count("*").alias("athletes"))
+
+
 def drill_kpis(star: Star, levels: Mapping[str, Sequence[str]]) -> DataFrame:
     """The nine KPIs of several levels in one result, each fact read once for all of them.
 
@@ -163,14 +182,18 @@ def drill_kpis(star: Star, levels: Mapping[str, Sequence[str]]) -> DataFrame:
     names = {sum(2**k for k, a in enumerate(reversed(attrs)) if a not in by): name for name, by in levels.items()}
     level = F.element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), F.grouping_id().cast("int"))
 
-    def groups(fact: DataFrame, measures: list[Column]) -> DataFrame:
-        rows = _with_attributes(fact, star, attrs)
+    def groups(rows: DataFrame, measures: list[Column]) -> DataFrame:
         return rows.groupingSets(sets, *[F.col(a) for a in attrs]).agg(
             level.alias("level"), *[F.grouping(a).alias(f"__all_{a}") for a in attrs], *measures
         )
 
-    results = groups(star.fact_athlete, entry_measures()).select("level", *attrs, "total_medals", "weighted_score", "athletes")
-    world = groups(star.fact_world, world_measures())
+    entries = _with_attributes(star.fact_athlete, star, attrs)
+    people = _people_per_level(entries, levels, attrs)
+    same = [F.col("level") == F.col("__level"), *[F.col(a).eqNullSafe(F.col(f"__p_{a}")) for a in attrs]]
+    results = groups(entries, entry_sums()).join(people, same, "left").select(
+        "level", *attrs, "total_medals", "weighted_score", F.coalesce("athletes", F.lit(0)).alias("athletes")
+    )
+    world = groups(_with_attributes(star.fact_world, star, attrs), world_measures())
     for a in attrs:  # country-years without the attribute belong to none of its groups
         world = world.where(F.col(a).isNotNull() | (F.col(f"__all_{a}") == 1))
     world = world.select(F.col("level").alias("__level"), *[F.col(a).alias(f"__w_{a}") for a in attrs], *WORLD_VALUES)

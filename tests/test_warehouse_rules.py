@@ -60,6 +60,12 @@ def test_every_level_of_a_drill_down_equals_its_slice(star):
         drill_kpis(star, {"sport": ["Sport"]})
 
 
+def test_a_drill_down_does_not_multiply_people_by_levels_and_rows(star):
+    plan = drill_kpis(star, {"all": [], "name": ["region"], "year": ["Year"]})._jdf.queryExecution().optimizedPlan().toString()
+    expands = [line for line in plan.splitlines() if "Expand [" in line]
+    assert expands and not any("id_athlete" in line for line in expands)
+
+
 def test_published_facts_join_people_without_a_shuffle_and_skip_other_years(spark, star):
     for _ in range(2):  # the second time the tables exist
         counts = publish_star(spark, star, "made_up_star", work_folder(spark, "publish-test"), buckets=4)
