@@ -44,12 +44,12 @@ def test_forecast_reads_the_entries_once(spark):
     read = spark.sparkContext.accumulator(0)
 
     @F.udf("string")
-    def counted(medal):
+    def counted(season):
         read.add(1)
-        return medal
+        return season
 
     codes = [("Summer", year, code, medal) for year in (2000, 2004, 2008) for code in ("AAA", "BBB") for medal in ("Gold", "Aucune")]
-    entries = spark.createDataFrame(codes, "Season string, Year int, NOC string, Medal string").withColumn("Medal", counted("Medal"))
+    entries = spark.createDataFrame(codes, "Season string, Year int, NOC string, Medal string").withColumn("Season", counted("Season"))
     clean = spark.createDataFrame([], "NOC string, region string, Year int, " + ", ".join(f"{c} double" for c in INDICATOR_COLUMNS))
     rows = medal_forecast(entries, clean).collect()
     assert sorted((r.NOC, r.Year, r.medals, r.previous_medals) for r in rows) == [("AAA", 2008, 1, 1), ("BBB", 2008, 1, 1)]
