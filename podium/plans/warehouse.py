@@ -70,6 +70,10 @@ class Warehouse:
     def entry_enrich(self) -> DataFrame:
         return materialize(self.entry_rows, "merge_athl_reg_clean")
 
+    def keep_entry_columns(self, *columns: str) -> None:
+        """Write only ``columns`` of the enriched entries, for a job whose tables need no others."""
+        self.entry_enrich = materialize(self.entry_rows.select(*columns), "merge_athl_reg_clean")
+
     @property
     def entry_rows(self) -> DataFrame:
         """The enriched entries for a single reader: not written first, so column pruning reaches the scan."""

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from podium import jobs
 from podium.operators.sizing import materialize
-from podium.plans import incremental
+from podium.plans import build, incremental, warehouse
 from podium.plans.incremental import EntryMerger, PanelRefresher, refresh_star, stored_star
 from podium.plans.entries import entry_clean
 from podium.plans.indicators import indicator_panel
@@ -106,6 +106,13 @@ def test_a_stopped_star_refresh_leaves_the_last_star(spark, data_root):
     assert {r[1] for r in late["fact_athlete"]} - {None} <= {r[0] for r in late["dim_country"]}
 
 
+def test_the_country_year_fact_writes_only_the_entry_columns_that_it_needs(spark, data_root, monkeypatch):
+    written = {}
+    monkeypatch.setattr(warehouse, "materialize", lambda df, name: written.update({name: df.columns}) or materialize(df, name))
+    jobs.fact_world_build(spark, tables_dir(data_root, "sf0.001"))
+    assert written["merge_athl_reg_clean"] == ["Sex", "NOC", "region", "Year", "line_no"]
+
+
 @pytest.mark.parametrize("nth", [2, 3])
 def test_panel_refresh_stopped_between_writes_equals_a_clean_run(spark, data_root, nth):
     pages = raw.read_pages(spark, tables_dir(data_root, "sf0.001"))
