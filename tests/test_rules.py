@@ -106,6 +106,18 @@ def test_a_stopped_star_refresh_leaves_the_last_star(spark, data_root):
     assert {r[1] for r in late["fact_athlete"]} - {None} <= {r[0] for r in late["dim_country"]}
 
 
+def test_landed_csv_is_parsed_once_for_all_reads_of_the_cleaning(spark, data_root, monkeypatch):
+    folder, landed = tables_dir(data_root, "sf0.001"), work_folder(spark, "landed")
+    write_csv(raw.read_entries(spark, folder), join_path(landed, "entries"))
+    write_csv(raw.read_codes(spark, folder), join_path(landed, "codes"))
+    write_csv(indicator_panel(raw.read_pages(spark, folder)), join_path(landed, "panel"))
+    files = []
+    monkeypatch.setattr(build.entries, "entry_clean", lambda lines: files.extend(lines.inputFiles()) or entry_clean(lines))
+    store = TableStore(spark, work_folder(spark, "csv-test"))
+    build.build_from_csv(spark, *[join_path(landed, n) for n in ("entries", "codes", "panel")], store)
+    assert files and not [f for f in files if f.endswith(".csv")]
+
+
 def test_the_country_year_fact_writes_only_the_entry_columns_that_it_needs(spark, data_root, monkeypatch):
     written = {}
     monkeypatch.setattr(warehouse, "materialize", lambda df, name: written.update({name: df.columns}) or materialize(df, name))
