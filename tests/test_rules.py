@@ -106,6 +106,20 @@ def test_a_stopped_star_refresh_leaves_the_last_star(spark, data_root):
     assert {r[1] for r in late["fact_athlete"]} - {None} <= {r[0] for r in late["dim_country"]}
 
 
+def test_star_refresh_from_the_same_rows_writes_nothing(spark, data_root):
+    wh = Warehouse.from_folder(spark, tables_dir(data_root, "sf0.001"))
+    entries = materialize(wh.entry_clean, "entries")
+    inputs = wh.code_clean, wh.indicator_clean
+    store = TableStore(spark, work_folder(spark, "star-test"))
+    version = lambda: store.current("fact_athlete").version
+    refresh_star(store, entries, *inputs)
+    first = version()
+    again = refresh_star(store, entries.repartition(3), *inputs)
+    assert version() == first and again["fact_athlete"].count() == entries.count()
+    refresh_star(store, entries.withColumn("Medal", F.lit("Gold")), *inputs)
+    assert version() > first
+
+
 def test_landed_csv_is_parsed_once_for_all_reads_of_the_cleaning(spark, data_root, monkeypatch):
     folder, landed = tables_dir(data_root, "sf0.001"), work_folder(spark, "landed")
     write_csv(raw.read_entries(spark, folder), join_path(landed, "entries"))
