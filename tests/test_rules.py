@@ -17,6 +17,7 @@ from podium.plans.warehouse import Warehouse
 from podium.session import join_path, work_folder
 from podium.sources import tables as raw
 from podium.sources.csv import read_csv, write_csv
+from podium.sources.schemas import RAW_SCHEMAS
 from podium.sources.store import TableStore
 from podium.streaming.entries import ALL_BUT_LINE, first_seen_lines, read_entry_stream
 
@@ -88,6 +89,26 @@ def test_merge_rewrites_only_touched_sports(spark, data_root):
     assert_same_rows([tuple(r) for r in merger.entries().collect()], [tuple(r) for r in entry_clean(landed).collect()])
 
 
+def made_up_lines(spark, n: int):
+    """Invented entry lines of two sports, each person with one line."""
+    line = lambda k: {"ID": k, "Name": f"P {k}", "Sex": "F", "Team": "Aland", "NOC": "AAA", "Games": "2000 Summer", "Year": 2000, "Season": "Summer",
+                      "City": "Town", "Sport": f"Sport {k % 2}", "Event": f"Event {k % 2}", "line_no": k}
+    return spark.createDataFrame([tuple(line(k).get(c) for c in RAW_SCHEMAS["athlete_events"].names) for k in range(1, n + 1)], RAW_SCHEMAS["athlete_events"])
+
+
+def test_a_csv_export_writes_the_entries_once_before_their_files(spark, tmp_path, monkeypatch):
+    rows = {"noc_regions": [("AAA", "Aland", None)]}
+    for name, schema in RAW_SCHEMAS.items():
+        table = made_up_lines(spark, 6) if name == "athlete_events" else spark.createDataFrame(rows.get(name, []), schema)
+        table.write.parquet(raw.raw_path(str(tmp_path), name))
+    written = []
+    for module in (jobs, warehouse):
+        monkeypatch.setattr(module, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    counts = {r.table_name: r.row_count for r in jobs.csv_export(spark, str(tmp_path)).collect()}
+    assert counts["athlEvent_clean"] == counts["merge_athl_reg_clean"] == counts["fact_athlete"] == 6
+    assert [name for name in written if "athl" in name.lower() and name != "merged_athwld"] == ["athlEvent_clean"]
+
+
 def test_a_stopped_star_refresh_leaves_the_last_star(spark, data_root):
     wh = Warehouse.from_folder(spark, tables_dir(data_root, "sf0.001"))
     entries = materialize(wh.entry_clean, "entries")
