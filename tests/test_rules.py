@@ -96,6 +96,18 @@ def made_up_lines(spark, n: int):
     return spark.createDataFrame([tuple(line(k).get(c) for c in RAW_SCHEMAS["athlete_events"].names) for k in range(1, n + 1)], RAW_SCHEMAS["athlete_events"])
 
 
+def test_a_merge_shuffles_the_sport_once(spark, monkeypatch):
+    plans = {}
+    replace = incremental._replace_partitions
+    monkeypatch.setattr(incremental, "_replace_partitions", lambda df, by, path: plans.update(
+        {by: df._jdf.queryExecution().optimizedPlan().toString()}) or replace(df, by, path))
+    merger = EntryMerger(spark, work_folder(spark, "narrow-test"))
+    assert merger.merge(made_up_lines(spark, 6))
+    above, shuffled = plans["sport_part"].split("RebalancePartitions")
+    assert "sport_part" in above and "sport_part" not in shuffled
+    assert sorted((r.ID, r.Sport) for r in merger.entries().collect()) == [(k, f"Sport {k % 2}") for k in range(1, 7)]
+
+
 def test_a_csv_export_writes_the_entries_once_before_their_files(spark, tmp_path, monkeypatch):
     rows = {"noc_regions": [("AAA", "Aland", None)]}
     for name, schema in RAW_SCHEMAS.items():
