@@ -29,6 +29,7 @@ from podium.llm.sequence_files import open_sequences, read_documents, write_sequ
 from podium.llm.shingles import shingle_sets
 from podium.llm.surrogates import distinct_surrogates, replace_personal_data, surrogate
 from podium.llm.token_counts import TokenCounter, count_tokens
+from podium.llm.tokens import WordEncoder
 from podium.llm.vector_links import link_vectors
 
 WORDS = "the of and river stone wind over under bright cold walk turn seven lamp Ärger école niño don't it's 42 — αβΣ".split()
@@ -97,6 +98,17 @@ def test_sequence_files_round_trip(spark, tokenizer_dir):
     assert read_documents(write_sequences(docs_of(spark, []), path, end_id=1)).count() == 0
 
 
+def test_words_parted_by_line_ends_are_learned_once(tokenizer_dir):
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    encoder, library = WordEncoder(path), Tokenizer.from_file(path)
+    encoder.encode(["one two, three. four"])
+    learned = len(encoder._known)
+    encoder.encode(["one\ntwo,\nthree.\nfour"])
+    assert len(encoder._known) == learned
+    texts = ["\n", "\n\none \n two,\r\nthree.\t\n", "don\n't 's\n<|endoftext|>\nx", "e\n\u0301 \n\x1c\n\u00a0a", "one\n \n\n"]
+    assert encoder.encode(texts) == [array("I", e.ids).tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_packing_keeps_every_token_in_gapless_sequences(spark, tokenizer_dir):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     texts = [*ODD, *(prose(n, n) for n in range(1, 200, 4))]
